@@ -189,45 +189,38 @@ def stratified_split(encoded: DataFrame, label: str = "label", test_fraction: fl
     The test side has ceil(f * n) rows: each label gets floor(f * n_l), and the
     remaining slots go to the largest fractional parts, ties to the lower
     label.  Within a label the rows with the smallest seeded hash are test.
-    To find them without ranking a whole label in one task, hashes are
-    counted per (label, hash bucket); only the one bucket per label that
-    straddles the quota is ranked row by row.  The choice depends only on
-    the seed and the row key, never on partitioning.
+    To find them without ranking a whole label in one task, rows are counted
+    per (label, hash bucket), buckets are ordered by hash, and only the one
+    bucket per label that straddles the quota needs a row-level rank; the
+    final window is partitioned by (label, bucket), so a label holding a
+    third of all rows is spread over many small partitions.  The choice
+    depends only on the seed and the row key, never on partitioning.
     """
-    counts = encoded.groupBy(label).agg(F.count(F.lit(1)).alias("n_l"))
-    tot = counts.agg(F.sum("n_l").alias("n"))
-    # label table: one row per label, small
-    q = (counts.withColumn("_k", F.lit(0)).join(F.broadcast(tot.withColumn("_k", F.lit(0))), "_k")
-         .withColumn("_exact", F.col("n_l") * F.lit(float(test_fraction)))
-         .withColumn("_floor", F.floor("_exact").cast("long"))
-         .withColumn("_frac", F.col("_exact") - F.col("_floor"))
-         .withColumn("_total", F.ceil(F.col("n") * F.lit(float(test_fraction))).cast("long")))
-    w_all = Window.orderBy(F.col("_frac").desc(), F.col(label))
-    q = (q.withColumn("_extra_rank", F.row_number().over(w_all))
-         .withColumn("_base", F.sum("_floor").over(Window.partitionBy()))
-         .withColumn("quota", F.col("_floor") + F.when(
-             F.col("_extra_rank") <= F.col("_total") - F.col("_base"), 1).otherwise(0))
-         .select(label, "quota"))
     hashed = encoded.withColumn("_h", seeded_hash(seed, key)).withColumn(
         "_b", F.shiftright("_h", _BUCKET_SHIFT))
     per_bucket = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_nb"))
-    wb = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (per_bucket.withColumn("_before", F.coalesce(F.sum("_nb").over(wb), F.lit(0)))
-           .join(q, label)
-           .filter((F.col("_before") < F.col("quota"))
-                   & (F.col("_before") + F.col("_nb") > F.col("quota")))
-           .select(label, F.col("_b").alias("_cut_b"), (F.col("quota") - F.col("_before"))
-                   .alias("_take")))
-    full = (per_bucket.withColumn("_before", F.coalesce(F.sum("_nb").over(wb), F.lit(0)))
-            .join(q, label)
-            .filter(F.col("_before") + F.col("_nb") <= F.col("quota"))
-            .select(label, "_b", F.lit(True).alias("_full")))
+    wb = Window.partitionBy(label).orderBy("_b")
+    buckets = (per_bucket
+               .withColumn("_before", F.coalesce(F.sum("_nb").over(
+                   wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("n_l", F.sum("_nb").over(Window.partitionBy(label))))
+    # one row per label from here on: quotas by largest remainder
+    labels = buckets.groupBy(label).agg(F.first("n_l").alias("n_l"))
+    f = F.lit(float(test_fraction))
+    q = (labels.withColumn("_floor", F.floor(F.col("n_l") * f).cast("long"))
+         .withColumn("_frac", F.col("n_l") * f - F.col("_floor"))
+         .withColumn("_total", F.ceil(F.sum("n_l").over(Window.partitionBy()) * f).cast("long"))
+         .withColumn("_base", F.sum("_floor").over(Window.partitionBy()))
+         .withColumn("_extra", F.row_number().over(Window.orderBy(F.col("_frac").desc(),
+                                                                  F.col(label))))
+         .withColumn("quota", F.col("_floor") + F.when(
+             F.col("_extra") <= F.col("_total") - F.col("_base"), 1).otherwise(0))
+         .select(label, "quota"))
+    decide = (buckets.join(q, label)
+              .select(label, "_b", (F.col("quota") - F.col("_before")).alias("_take"))
+              .filter(F.col("_take") > 0))
     wr = Window.partitionBy(label, "_b").orderBy("_h", key)
-    marked = (hashed.join(full, [label, "_b"], "left")
-              .join(cut, [label], "left"))
-    in_cut = (F.col("_b") == F.col("_cut_b"))
-    boundary = marked.filter(in_cut).withColumn("is_test", F.row_number().over(wr) <= F.col("_take"))
-    rest = marked.filter(~F.coalesce(in_cut, F.lit(False))).withColumn(
-        "is_test", F.coalesce(F.col("_full"), F.lit(False)))
-    return (boundary.unionByName(rest)
-            .drop("_h", "_b", "_full", "_cut_b", "_take"))
+    return (hashed.join(decide, [label, "_b"], "left")
+            .withColumn("is_test", F.coalesce(F.row_number().over(wr) <= F.col("_take"),
+                                              F.lit(False)))
+            .drop("_h", "_b", "_take"))
