@@ -182,45 +182,64 @@ def seeded_hash(seed: int, key: str = "result_id"):
 _BUCKET_SHIFT = 44  # 60-bit hash -> 2^16 ordered buckets
 
 
+def label_ranks(df: DataFrame, label: str = "label", seed: int = 42,
+                key: str = "result_id") -> DataFrame:
+    """Adds ``_label_rank``: 0-based place of each row within its label by seeded hash.
+
+    Rows are ordered by (hash, key) within a label.  To avoid ranking a whole
+    label in one task, rows are counted per (label, hash bucket) with buckets
+    in hash order; a row's rank is the count of its label's earlier buckets
+    plus its place within its own bucket, so the only window is partitioned
+    by (label, bucket) and a label holding a third of all rows is spread over
+    many small partitions.  Ranks depend only on the seed and the key.
+    """
+    hashed = df.withColumn("_h", seeded_hash(seed, key)).withColumn(
+        "_b", F.shiftright("_h", _BUCKET_SHIFT))
+    per_bucket = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_nb"))
+    offsets = per_bucket.select(label, "_b", F.coalesce(F.sum("_nb").over(
+        Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_before"))
+    wr = Window.partitionBy(label, "_b").orderBy("_h", key)
+    return (hashed.join(offsets, [label, "_b"])
+            .withColumn("_label_rank", F.col("_before") + F.row_number().over(wr) - 1)
+            .drop("_h", "_b", "_before"))
+
+
+def test_quotas(df: DataFrame, label: str = "label", test_fraction: float = 0.25) -> DataFrame:
+    """Per label, its number of test rows by the largest-remainder rule (one row per label)."""
+    labels = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_l"))
+    f = F.lit(float(test_fraction))
+    return (labels.withColumn("_floor", F.floor(F.col("n_l") * f).cast("long"))
+            .withColumn("_frac", F.col("n_l") * f - F.col("_floor"))
+            .withColumn("_total", F.ceil(F.sum("n_l").over(Window.partitionBy()) * f)
+                        .cast("long"))
+            .withColumn("_base", F.sum("_floor").over(Window.partitionBy()))
+            .withColumn("_extra", F.row_number().over(
+                Window.orderBy(F.col("_frac").desc(), F.col(label))))
+            .withColumn("quota", F.col("_floor") + F.when(
+                F.col("_extra") <= F.col("_total") - F.col("_base"), 1).otherwise(0))
+            .select(label, "quota"))
+
+
 def stratified_split(encoded: DataFrame, label: str = "label", test_fraction: float = 0.25,
                      seed: int = 42, key: str = "result_id") -> DataFrame:
     """Seeded split keeping each label's share; adds ``is_test``.
 
     The test side has ceil(f * n) rows: each label gets floor(f * n_l), and the
     remaining slots go to the largest fractional parts, ties to the lower
-    label.  Within a label the rows with the smallest seeded hash are test.
-    To find them without ranking a whole label in one task, rows are counted
-    per (label, hash bucket), buckets are ordered by hash, and only the one
-    bucket per label that straddles the quota needs a row-level rank; the
-    final window is partitioned by (label, bucket), so a label holding a
-    third of all rows is spread over many small partitions.  The choice
-    depends only on the seed and the row key, never on partitioning.
+    label.  Within a label the rows with the smallest seeded hash are test
+    (see ``label_ranks``), so the same seed and input give the same split
+    under any partitioning.
     """
-    hashed = encoded.withColumn("_h", seeded_hash(seed, key)).withColumn(
-        "_b", F.shiftright("_h", _BUCKET_SHIFT))
-    per_bucket = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_nb"))
-    wb = Window.partitionBy(label).orderBy("_b")
-    buckets = (per_bucket
-               .withColumn("_before", F.coalesce(F.sum("_nb").over(
-                   wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("n_l", F.sum("_nb").over(Window.partitionBy(label))))
-    # one row per label from here on: quotas by largest remainder
-    labels = buckets.groupBy(label).agg(F.first("n_l").alias("n_l"))
-    f = F.lit(float(test_fraction))
-    q = (labels.withColumn("_floor", F.floor(F.col("n_l") * f).cast("long"))
-         .withColumn("_frac", F.col("n_l") * f - F.col("_floor"))
-         .withColumn("_total", F.ceil(F.sum("n_l").over(Window.partitionBy()) * f).cast("long"))
-         .withColumn("_base", F.sum("_floor").over(Window.partitionBy()))
-         .withColumn("_extra", F.row_number().over(Window.orderBy(F.col("_frac").desc(),
-                                                                  F.col(label))))
-         .withColumn("quota", F.col("_floor") + F.when(
-             F.col("_extra") <= F.col("_total") - F.col("_base"), 1).otherwise(0))
-         .select(label, "quota"))
-    decide = (buckets.join(q, label)
-              .select(label, "_b", (F.col("quota") - F.col("_before")).alias("_take"))
-              .filter(F.col("_take") > 0))
-    wr = Window.partitionBy(label, "_b").orderBy("_h", key)
-    return (hashed.join(decide, [label, "_b"], "left")
-            .withColumn("is_test", F.coalesce(F.row_number().over(wr) <= F.col("_take"),
-                                              F.lit(False)))
-            .drop("_h", "_b", "_take"))
+    quotas = test_quotas(encoded, label, test_fraction)  # one row per label
+    return (label_ranks(encoded, label, seed, key).join(quotas, label)
+            .withColumn("is_test", F.col("_label_rank") < F.col("quota"))
+            .drop("_label_rank", "quota"))
+
+
+def stratified_folds(df: DataFrame, folds: int = 3, label: str = "label", seed: int = 43,
+                     key: str = "result_id") -> DataFrame:
+    """Adds ``fold`` in 0..folds-1, dealing each label's rows round-robin in hash order."""
+    return (label_ranks(df, label, seed, key)
+            .withColumn("fold", (F.col("_label_rank") % folds).cast("int"))
+            .drop("_label_rank"))

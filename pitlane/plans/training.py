@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,30 +159,41 @@ UNION ALL SELECT 'features', 'rows', (SELECT count(*) FROM ({_KEPT_SQL}))
 UNION ALL SELECT 'features', 'labels', (SELECT count(DISTINCT label_winner) FROM ({_KEPT_SQL}))"""
 
 
-@dataclass
 class Prepared:
-    """Every prepared input of model fitting, as DataFrames."""
-    training: DataFrame      # the labelled training table
-    kept: DataFrame          # rows whose label occurs at least twice
-    vocab: DataFrame         # vocab, id, code
-    encoded: DataFrame       # kept rows with four features and a label code
-    stats: DataFrame         # scaler rows
-    standardized: DataFrame  # encoded rows with scaled features
-    split: DataFrame         # standardized rows with is_test
-
-
-def prepare(training: DataFrame, settings: Settings = DEFAULTS) -> Prepared:
-    kept = T.drop_rare(training, "label_winner", settings.min_rows_per_label)
-    vocab = T.label_vocabularies(training, kept)
-    encoded = T.encode_features(kept, vocab)
-    stats = T.scaler_stats(encoded)
-    standardized = T.standardize(encoded, stats)
-    split = T.stratified_split(standardized, "label", settings.test_fraction, settings.seed)
-    return Prepared(training, kept, vocab, encoded, stats, standardized, split)
+    """Every prepared input of model fitting, each stage written once.
+
+    Stages (training table, vocabularies, encoded rows, scaler, standardized
+    rows and the split) are written as Parquet under one run folder and read
+    back, so later stages and the many passes of model fitting start from a
+    short lineage.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS,
+                 base: str | None = None):
+        self.settings = settings
+        self.base = base or run_dir(spark, "prepared")
+        b = self.base
+
+        def stage(name: str, df: DataFrame) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{b}/{name}")
+            return spark.read.parquet(f"{b}/{name}")
+
+        self.training = write_training_table(spark, tables_dir, settings, f"{b}/training_table")
+        self.kept = T.drop_rare(self.training, "label_winner", settings.min_rows_per_label)
+        self.vocab = stage("vocab", T.label_vocabularies(self.training, self.kept))
+        self.encoded = stage("encoded", T.encode_features(self.kept, self.vocab))
+        self.stats = stage("scaler", T.scaler_stats(self.encoded))
+        self.standardized = stage("standardized", T.standardize(self.encoded, self.stats))
+        self.split = stage("split", T.stratified_split(
+            self.standardized, "label", settings.test_fraction, settings.seed).select(
+            "result_id", "label", *T.FEATURES, "is_test"))
+        self.train = self.split.filter(~F.col("is_test"))
+        self.test = self.split.filter(F.col("is_test"))
+        self.n_classes = self.vocab.filter(F.col("vocab") == "winner").count()
 
 
 def _prepared(spark, tables_dir, settings) -> Prepared:
-    return prepare(write_training_table(spark, tables_dir, settings), settings)
+    return Prepared(spark, tables_dir, settings)
 
 
 def label_vocabularies(spark: SparkSession, tables_dir: str,
