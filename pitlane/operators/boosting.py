@@ -113,9 +113,11 @@ def _grow_tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, nbins, depth: int
             GR, HR = GT - GL, HT - HL
             gain = GL ** 2 / (HL + lam) + GR ** 2 / (HR + lam) - GT ** 2 / (HT + lam)
             gain = np.where((HL >= min_child) & (HR >= min_child), gain, -np.inf)
-            b = gain.argmax(1)
+            top = gain.max(1, keepdims=True)
+            # equal gains (up to rounding) go to the first bin, then the first feature
+            b = (gain >= top - 1e-9 * np.abs(top)).argmax(1)
             gb = gain[np.arange(p), b]
-            better = gb > best_gain
+            better = gb > best_gain * (1.0 + 1e-9) + 1e-12
             best_gain[better], best_f[better], best_b[better] = gb[better], f, b[better]
         split = best_f >= 0
         feat[ids[split]] = best_f[split]
@@ -212,6 +214,7 @@ def fit_boosted(train: DataFrame, features, n_classes: int, rounds: int = 200,
               + ", _n long, _ny double, _f double, _tree string")
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_cell", ignore_index=True)
         bins = pdf[bcols].to_numpy(dtype=np.int64)
         tree, delta = _grow_tree(bins, pdf["_g"].to_numpy(), pdf["_h"].to_numpy(), nbins,
                                  depth, lam, min_child_weight, rate)
