@@ -116,7 +116,9 @@ def test_knn_with_fewer_rows_than_k(spark):
 def test_calibrated_knn_laws(spark, clusters):
     train, test = clusters
     folded = T.stratified_folds(train, 3)
-    score = lambda m, df: N.shares_to_probs(N.vote_shares(m, df, FEATS, 7), 3)
+    def score(member, df):
+        return N.shares_to_probs(N.vote_shares(member, df, FEATS, 7), 3)
+
     model = C.fit_calibrated(folded, lambda df: df, score, 3)
     _check_probs(model.predict(test), test, 3)
 
