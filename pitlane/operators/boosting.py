@@ -83,21 +83,29 @@ def bin_columns(df: DataFrame, features, edges) -> DataFrame:
     return out
 
 
-def _grow_tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, nbins, depth: int,
-               lam: float, min_child: float, rate: float):
-    """Level-wise regression tree over cells; returns (tree dict, per-cell delta)."""
+def _grow_trees(bins: np.ndarray, g: np.ndarray, h: np.ndarray, nbins, depth: int,
+                lam: float, min_child: float, rate: float):
+    """Grow one level-wise regression tree per column of ``g``/``h`` at once.
+
+    ``bins`` is cells x features; ``g`` and ``h`` are cells x classes.  Returns
+    (list of tree dicts, cells x classes leaf values).  Nodes are numbered as
+    a heap (children of p are 2p+1 and 2p+2).
+    """
     n, d = bins.shape
+    k = g.shape[1]
     size = 2 ** (depth + 1) - 1
-    feat = np.full(size, -1, dtype=np.int64)
-    thr = np.zeros(size, dtype=np.int64)
-    pos = np.zeros(n, dtype=np.int64)
-    active = np.ones(n, dtype=bool)
+    feat = np.full((k, size), -1, dtype=np.int64)
+    thr = np.zeros((k, size), dtype=np.int64)
+    pos = np.zeros((n, k), dtype=np.int64)
+    active = np.ones((n, k), dtype=bool)
+    cls = np.arange(k)[None, :]
     for _level in range(depth):
         if not active.any():
             break
-        ids, idx = np.unique(pos[active], return_inverse=True)
+        r, c = np.nonzero(active)
+        ids, idx = np.unique((cls * size + pos)[r, c], return_inverse=True)
         p = len(ids)
-        ga, ha, ba = g[active], h[active], bins[active]
+        ga, ha = g[r, c], h[r, c]
         best_gain = np.full(p, 1e-6)
         best_f = np.full(p, -1, dtype=np.int64)
         best_b = np.zeros(p, dtype=np.int64)
@@ -105,7 +113,7 @@ def _grow_tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, nbins, depth: int
             nb = int(nbins[f])
             if nb < 2:
                 continue
-            key = idx * nb + ba[:, f]
+            key = idx * nb + bins[r, f]
             G = np.bincount(key, ga, minlength=p * nb).reshape(p, nb)
             H = np.bincount(key, ha, minlength=p * nb).reshape(p, nb)
             GL, HL = np.cumsum(G, 1)[:, :-1], np.cumsum(H, 1)[:, :-1]
@@ -120,37 +128,58 @@ def _grow_tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, nbins, depth: int
             better = gb > best_gain * (1.0 + 1e-9) + 1e-12
             best_gain[better], best_f[better], best_b[better] = gb[better], f, b[better]
         split = best_f >= 0
-        feat[ids[split]] = best_f[split]
-        thr[ids[split]] = best_b[split]
-        rows_split = split[idx]
-        act_idx = np.flatnonzero(active)
-        moving = act_idx[rows_split]
-        fsel = best_f[idx[rows_split]]
-        right = bins[moving, fsel] > best_b[idx[rows_split]]
-        pos[moving] = 2 * pos[moving] + 1 + right
-        active[act_idx[~rows_split]] = False
-    G = np.bincount(pos, g, minlength=size)
-    H = np.bincount(pos, h, minlength=size)
+        feat[ids[split] // size, ids[split] % size] = best_f[split]
+        thr[ids[split] // size, ids[split] % size] = best_b[split]
+        moves = split[idx]
+        mr, mc, mi = r[moves], c[moves], idx[moves]
+        right = bins[mr, best_f[mi]] > best_b[mi]
+        pos[mr, mc] = 2 * pos[mr, mc] + 1 + right
+        active[r[~moves], c[~moves]] = False
+    gid = (cls * size + pos).ravel()
+    G = np.bincount(gid, g.ravel(), minlength=k * size).reshape(k, size)
+    H = np.bincount(gid, h.ravel(), minlength=k * size).reshape(k, size)
     value = np.where(H > 0, -G / (H + lam) * rate, 0.0)
-    tree = {"feat": feat.tolist(), "thr": thr.tolist(), "value": value.tolist()}
-    return tree, value[pos]
-
-
-def _predict_tree(tree, bins: np.ndarray, depth: int) -> np.ndarray:
-    feat = np.asarray(tree["feat"])
-    thr = np.asarray(tree["thr"])
-    value = np.asarray(tree["value"])
+    trees = [{"feat": feat[j].tolist(), "thr": thr[j].tolist(), "value": value[j].tolist()}
+             for j in range(k)]
+    return trees, value[np.arange(k)[None, :], pos]
+
+
+def _tree_arrays(model: "BoostedModel"):
+    """Fitted trees as (rounds, classes, heap size) arrays, padded with no-split nodes."""
+    size = 2 ** (model.depth + 1) - 1
+    shape = (len(model.trees), model.n_classes, size)
+    feat = np.full(shape, -1, dtype=np.int64)
+    thr = np.zeros(shape, dtype=np.int64)
+    value = np.zeros(shape)
+    for r, rnd in enumerate(model.trees):
+        for c, tree in enumerate(rnd):
+            m = len(tree["feat"])
+            feat[r, c, :m] = tree["feat"]
+            thr[r, c, :m] = tree["thr"]
+            value[r, c, :m] = tree["value"]
+    return feat, thr, value
+
+
+def _margins(arrays, bins: np.ndarray, depth: int) -> np.ndarray:
+    """Summed leaf values of every round's trees, rows x classes."""
+    feat, thr, value = arrays
     n = bins.shape[0]
-    pos = np.zeros(n, dtype=np.int64)
-    rows = np.arange(n)
-    for _ in range(depth):
-        f = feat[pos]
-        split = f >= 0
-        if not split.any():
-            break
-        fb = bins[rows, np.where(split, f, 0)]
-        pos = np.where(split, 2 * pos + 1 + (fb > thr[pos]), pos)
-    return value[pos]
+    k = feat.shape[1]
+    cls = np.arange(k)[None, :]
+    rows = np.arange(n)[:, None]
+    margin = np.zeros((n, k))
+    for r in range(feat.shape[0]):
+        f_r, t_r, v_r = feat[r], thr[r], value[r]
+        pos = np.zeros((n, k), dtype=np.int64)
+        for _ in range(depth):
+            f = f_r[cls, pos]
+            split = f >= 0
+            if not split.any():
+                break
+            fb = bins[rows, np.where(split, f, 0)]
+            pos = np.where(split, 2 * pos + 1 + (fb > t_r[cls, pos]), pos)
+        margin += v_r[cls, pos]
+    return margin
 
 
 def _boost_compact(bins: np.ndarray, n: np.ndarray, ny: np.ndarray, nbins, rounds: int,
@@ -165,11 +194,8 @@ def _boost_compact(bins: np.ndarray, n: np.ndarray, ny: np.ndarray, nbins, round
         p = e / e.sum(1, keepdims=True)
         g = n[:, None] * p - ny
         h = n[:, None] * np.maximum(2.0 * p * (1.0 - p), 1e-16)
-        rnd = []
-        for c in range(k):
-            tree, delta = _grow_tree(bins, g[:, c], h[:, c], nbins, depth, lam, min_child, rate)
-            margin[:, c] += delta
-            rnd.append(tree)
+        rnd, delta = _grow_trees(bins, g, h, nbins, depth, lam, min_child, rate)
+        margin += delta
         trees.append(rnd)
     return trees
 
@@ -216,10 +242,11 @@ def fit_boosted(train: DataFrame, features, n_classes: int, rounds: int = 200,
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_cell", ignore_index=True)
         bins = pdf[bcols].to_numpy(dtype=np.int64)
-        tree, delta = _grow_tree(bins, pdf["_g"].to_numpy(), pdf["_h"].to_numpy(), nbins,
-                                 depth, lam, min_child_weight, rate)
+        trees_k, delta = _grow_trees(bins, pdf[["_g"]].to_numpy(), pdf[["_h"]].to_numpy(),
+                                     nbins, depth, lam, min_child_weight, rate)
+        tree = trees_k[0]
         out = pdf[state_cols].copy()
-        out["_f"] = out["_f"].to_numpy() + delta
+        out["_f"] = out["_f"].to_numpy() + delta[:, 0]
         out["_tree"] = None
         out.loc[out.index[:1], "_tree"] = json.dumps(tree)
         return out
@@ -282,12 +309,10 @@ def predict_boosted(model: BoostedModel, df: DataFrame, key: str = "result_id")
 
     def score(batches):
         m = BoostedModel.from_json(payload.value)
+        arrays = _tree_arrays(m)
         for pdf in batches:
             bins = pdf[bcols].to_numpy(dtype=np.int64)
-            margin = np.zeros((len(pdf), m.n_classes))
-            for rnd in m.trees:
-                for k, tree in enumerate(rnd):
-                    margin[:, k] += _predict_tree(tree, bins, m.depth)
+            margin = _margins(arrays, bins, m.depth)
             margin -= margin.max(1, keepdims=True)
             e = np.exp(margin)
             p = e / e.sum(1, keepdims=True)
