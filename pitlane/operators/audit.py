@@ -41,11 +41,9 @@ def table_summary(raw: DataFrame, hints=FIELD_HINTS) -> DataFrame:
     fields = spark.createDataFrame(
         [(f, mapping[f], i) for i, (f, _) in enumerate(hints)],
         "field string, mapped_column string, ordinal int")
-    total = raw.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("_k", F.lit(0))
-    return (fields.withColumn("_k", F.lit(0))
-            .join(F.broadcast(total), "_k")  # one row: the table's row count
-            .select("field", "mapped_column", F.col("total_rows").cast("long"),
-                    F.lit(len(raw.columns)).cast("long").alias("total_columns"), "ordinal")
+    total = raw.agg(F.count(F.lit(1))).scalar()  # scalar subquery: the row count
+    return (fields.select("field", "mapped_column", total.cast("long").alias("total_rows"),
+                          F.lit(len(raw.columns)).cast("long").alias("total_columns"), "ordinal")
             .orderBy("ordinal").drop("ordinal"))
 
 

@@ -29,16 +29,13 @@ def race_entrants(targets: DataFrame, results: DataFrame) -> DataFrame:
     """
     fields = race_fields(results)
     raced = fields.select("race_id").distinct().withColumn("_has", F.lit(True))
-    latest = (results.agg(F.max("race_id").alias("_latest"))
-              .withColumn("_k", F.lit(0)))
+    latest = results.agg(F.max("race_id")).scalar()  # scalar subquery: the latest race id
     tgt = (targets.filter(F.col("race_id").isNotNull())
            .join(raced, "race_id", "left")
-           .withColumn("_k", F.lit(0))
-           .join(F.broadcast(latest), "_k")  # one row: the latest race id
            .withColumn("borrowed", F.col("_has").isNull())
-           .withColumn("_field", F.when(F.col("borrowed"), F.col("_latest"))
+           .withColumn("_field", F.when(F.col("borrowed"), latest)
                        .otherwise(F.col("race_id")))
-           .drop("_has", "_k", "_latest"))
+           .drop("_has"))
     return (tgt.join(fields.withColumnRenamed("race_id", "_field"), "_field")
             .drop("_field"))
 

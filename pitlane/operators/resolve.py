@@ -88,14 +88,12 @@ def resolve_requests(requests: DataFrame, races: DataFrame) -> DataFrame:
     hits = exact.unionByName(contained)
     best = hits.groupBy("request_id").agg(F.min_by("race_id", "rank").alias("race_id"),
                                           F.min("rank").alias("rank"))
-    latest = races.agg(F.max("race_id").alias("latest_id")).withColumn("_k", F.lit(0))
+    latest = races.agg(F.max("race_id")).scalar()  # scalar subquery: the latest race id
     tier = (F.when(F.col("rank") == 0, "exact").when(F.col("rank") == 1, "substring")
             .when(F.col("rank") >= 2, "token").otherwise("latest"))
     return (requests.select("request_id").join(best, "request_id", "left")
-            .withColumn("_k", F.lit(0))
-            .join(F.broadcast(latest), "_k")  # one row: the latest race id
             .select("request_id",
-                    F.coalesce("race_id", "latest_id").alias("race_id"),
+                    F.coalesce(F.col("race_id"), latest).alias("race_id"),
                     tier.alias("match_tier")))
 
 

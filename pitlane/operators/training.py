@@ -161,16 +161,17 @@ def scaler_stats(encoded: DataFrame, features=FEATURES) -> DataFrame:
 
 
 def standardize(encoded: DataFrame, stats: DataFrame, features=FEATURES) -> DataFrame:
-    """``(value - mean) / scale`` for each feature, from the fitted scaler rows."""
-    wide = stats.groupBy().pivot("feature", list(features)).agg(
-        F.first(F.struct("mean", "scale")))
-    wide = wide.select(*[F.col(f"`{f}`").alias(f"_st_{f}") for f in features]) \
-        .withColumn("_k", F.lit(0))
-    out = (encoded.withColumn("_k", F.lit(0))
-           .join(F.broadcast(wide), "_k"))  # one row: the scaler
+    """``(value - mean) / scale`` for each feature, from the fitted scaler rows.
+
+    The scaler's figures enter as scalar subqueries, so no join is needed.
+    """
+    out = encoded
     for f in features:
-        out = out.withColumn(f, (F.col(f) - F.col(f"_st_{f}.mean")) / F.col(f"_st_{f}.scale"))
-    return out.drop("_k", *[f"_st_{f}" for f in features])
+        row = stats.filter(F.col("feature") == f)
+        mean = row.select("mean").scalar()
+        scale = row.select("scale").scalar()
+        out = out.withColumn(f, (F.col(f) - mean) / scale)
+    return out
 
 
 def seeded_hash(seed: int, key: str = "result_id"):
