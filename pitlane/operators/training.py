@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from pitlane.config import DEFAULTS, Settings
 from pitlane.operators import entries as E
 from pitlane.operators.history import history_before
+from pitlane.session import checkpoint_root
 
 TRAINING_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "grid",
                     "driver_mean_prev_finish", "circuit_id", "label_winner", "avg_lap_ms",
@@ -91,7 +92,11 @@ def ordinal_codes(values: DataFrame, group_col: str, sort_col: str) -> DataFrame
                .withColumn("_mid", F.monotonically_increasing_id()))
     tagged = ordered.select(group_col, sort_col,
                             F.shiftrightunsigned("_mid", 33).alias("_part"),
-                            F.col("_mid").bitwiseAND((1 << 33) - 1).alias("_pos")).persist()
+                            F.col("_mid").bitwiseAND((1 << 33) - 1).alias("_pos"))
+    # generated ids must not change if a lost executor forces a recomputation,
+    # so the tagged values are checkpointed to the shared folder
+    checkpoint_root(values.sparkSession)
+    tagged = tagged.checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_n").over(

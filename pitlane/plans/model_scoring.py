@@ -13,7 +13,7 @@ from pitlane.operators import forest as R
 from pitlane.operators import leaderboard as L
 from pitlane.operators import training as T
 from pitlane.operators.entries import distinct_entries, latest_constructor
-from pitlane.plans.models import forest_scores, knn_scores, train_models
+from pitlane.plans.models import forest_scores, knn_scores, knn_scores_all, train_models
 from pitlane.plans.scoring import _active
 from pitlane.plans.training import write_training_table
 from pitlane.sources.bundle import Bundle, load_bundle
@@ -82,7 +82,8 @@ def class_probs(bundle: Bundle, model: str, rows: DataFrame, key: str = ENTRANT_
     k_cls = bundle.n_classes
     if model == "knn":
         cal = C.CalibratedModel(bundle.knn_members, bundle.knn_params,
-                                knn_scores(bundle.knn_k, k_cls, key), k_cls)
+                                knn_scores(bundle.knn_k, k_cls, key), k_cls,
+                                knn_scores_all(bundle.knn_k, k_cls, key))
         return cal.predict(rows, key)
     if model == "rf":
         cal = C.CalibratedModel(bundle.rf_members, bundle.rf_params, forest_scores(key), k_cls)

@@ -155,3 +155,23 @@ def test_top_k_accuracy_ties_rank_higher_codes_first(spark):
 def test_best_model_tie_order(spark):
     m = spark.createDataFrame([("xgb", 0.5), ("rf", 0.5), ("knn", 0.4)], "model string, top1 double")
     assert V.best_model(m).first()["model"] == "rf"
+
+
+def test_grouped_knn_equals_separate_searches(spark):
+    rng = np.random.default_rng(11)
+    rows = [(i, int(rng.integers(0, 3)), int(i % 3), *map(float, rng.integers(0, 6, 4)))
+            for i in range(150)]
+    df = spark.createDataFrame(rows, "result_id long, label long, fold int, a double, "
+                                     "b double, c double, d double")
+    train = None
+    for f in range(3):
+        part = df.filter(F.col("fold") != f).withColumn("fold", F.lit(f))
+        train = part if train is None else train.unionByName(part)
+    grouped = {(r["fold"], r["result_id"], r["label"]): r["share"] for r in
+               N.vote_shares(train, df, FEATS, 7, group="fold").collect()}
+    separate = {}
+    for f in range(3):
+        for r in N.vote_shares(df.filter(F.col("fold") != f), df.filter(F.col("fold") == f),
+                               FEATS, 7).collect():
+            separate[(f, r["result_id"], r["label"])] = r["share"]
+    assert grouped == separate
