@@ -16,6 +16,7 @@ from pitlane.operators.entries import distinct_entries, latest_constructor
 from pitlane.plans.models import forest_scores, knn_scores, knn_scores_all, train_models
 from pitlane.plans.scoring import _active
 from pitlane.plans.training import write_training_table
+from pitlane.session import run_dir
 from pitlane.sources.bundle import Bundle, load_bundle
 from pitlane.sources.tables import RaceTables
 
@@ -103,11 +104,19 @@ def score_with_bundle(t: RaceTables, bundle: Bundle, settings: Settings = DEFAUL
     scaled = T.standardize(rows, bundle.scaler) if bundle.scaler is not None else rows
     present = bundle.present_models()
     choice = L.resolve_model_choice(t.race_requests, present)
-    scaled = scaled.join(choice, "request_id")
+    # every model reads the entrant rows: write them once instead of recomputing
+    # resolution, history and features per model
+    staged = f"{run_dir(t.spark, 'scoring')}/entrants"
+    scaled.join(choice, "request_id").write.mode("overwrite").parquet(staged)
+    scaled = t.spark.read.parquet(staged)
     if present:
+        # "best" is one of the fitted models: score each underlying model once
+        underlying = F.when(F.col("model_key") == "best", F.lit(bundle.best)).otherwise(
+            F.col("model_key"))
+        scaled = scaled.withColumn("_model", underlying)
         parts = None
-        for m in present:
-            sub = scaled.filter(F.col("model_key") == m)
+        for m in sorted({bundle.best if k == "best" else k for k in present}):
+            sub = scaled.filter(F.col("_model") == m)
             probs = class_probs(bundle, m, sub.select(ENTRANT_KEY, *T.FEATURES))
             part = sub.join(probs, ENTRANT_KEY)
             parts = part if parts is None else parts.unionByName(part)
