@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, TimestampType
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from pitlane.functions.text import is_blank, is_whole_int_text
