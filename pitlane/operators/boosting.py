@@ -103,7 +103,13 @@ def _grow_trees(bins: np.ndarray, g: np.ndarray, h: np.ndarray, nbins, depth: in
         if not active.any():
             break
         r, c = np.nonzero(active)
-        ids, idx = np.unique((cls * size + pos)[r, c], return_inverse=True)
+        # number the live nodes (class * heap size + heap position) compactly,
+        # in linear time with a presence array rather than a sort
+        raw = c * size + pos[r, c]
+        present = np.zeros(k * size, dtype=bool)
+        present[raw] = True
+        ids = np.flatnonzero(present)
+        idx = (np.cumsum(present) - 1)[raw]
         p = len(ids)
         ga, ha = g[r, c], h[r, c]
         best_gain = np.full(p, 1e-6)
@@ -128,8 +134,8 @@ def _grow_trees(bins: np.ndarray, g: np.ndarray, h: np.ndarray, nbins, depth: in
             better = gb > best_gain * (1.0 + 1e-9) + 1e-12
             best_gain[better], best_f[better], best_b[better] = gb[better], f, b[better]
         split = best_f >= 0
-        feat[ids[split] // size, ids[split] % size] = best_f[split]
-        thr[ids[split] // size, ids[split] % size] = best_b[split]
+        feat.reshape(-1)[ids[split]] = best_f[split]
+        thr.reshape(-1)[ids[split]] = best_b[split]
         moves = split[idx]
         mr, mc, mi = r[moves], c[moves], idx[moves]
         right = bins[mr, best_f[mi]] > best_b[mi]
