@@ -1,20 +1,72 @@
-"""Readers for the race tables stored as one Parquet dataset per table."""
+"""Readers for the race tables: one Parquet dataset, or one headed CSV feed, per table.
+
+A folder may hold ``<name>.parquet`` or, for feeds that arrive as text,
+``<name>.csv`` with camelCase headers (``raceId``) and ``\\N`` for missing
+values.  CSV tables are read as text, renamed to snake_case and their
+numeric columns parsed once; text columns such as ``position`` stay as sent.
+"""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pitlane.functions.text import strip_ws
 
 TABLE_NAMES = ("races", "results", "lap_times", "drivers", "constructors", "race_requests")
 
+# Numeric columns of each table as typed after a CSV scan.
+CSV_TYPES = {
+    "races": {"race_id": "long", "year": "long", "round": "long", "circuit_id": "long"},
+    "results": {"result_id": "long", "race_id": "long", "driver_id": "long",
+                "constructor_id": "long", "grid": "long", "position_order": "long",
+                "points": "double", "laps": "long", "milliseconds": "long"},
+    "lap_times": {"race_id": "long", "driver_id": "long", "lap": "int", "position": "int",
+                  "milliseconds": "long"},
+    "drivers": {"driver_id": "long"},
+    "constructors": {"constructor_id": "long"},
+    "race_requests": {"request_id": "long", "top_n": "long", "active_year_min": "long"},
+}
+_INTEGRAL = r"^[+-]?[0-9]+$"
+_NUMERIC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A CSV feed as a typed table: snake_case names, numbers parsed, text as sent."""
+    from pitlane.sources.csv_feed import scan_csv_raw, to_snake_case
+    raw = to_snake_case(scan_csv_raw(spark, path))
+    cols = []
+    for c in raw.columns:
+        kind = CSV_TYPES.get(name, {}).get(c)
+        v = strip_ws(F.col(c))
+        if kind in ("long", "int"):
+            cols.append(F.when(v.rlike(_INTEGRAL), v.try_cast(kind)).alias(c))
+        elif kind == "double":
+            cols.append(F.when(v.rlike(_NUMERIC), v.try_cast("double")).alias(c))
+        else:
+            cols.append(F.col(c))
+    return raw.select(*cols)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """``<name>.parquet`` of the folder, else its ``<name>.csv`` feed."""
+    parquet = table_path(tables_dir, name)
+    csv = f"{tables_dir.rstrip('/')}/{name}.csv"
+    if not path_exists(spark, parquet) and path_exists(spark, csv):
+        return read_csv_table(spark, csv, name)
+    return spark.read.parquet(parquet)
 
 
 class RaceTables:

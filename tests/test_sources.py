@@ -55,3 +55,18 @@ def test_bundle_missing_and_corrupt_parts(spark):
         fh.write("not a model")
     with pytest.raises(CorruptBundlePart):
         load_bundle(spark, folder)
+
+
+def test_jobs_read_csv_feeds(spark, odd):
+    """A folder of CSV feeds gives the same winners as the Parquet tables it came from."""
+    from pitlane.plans import results as R
+    folder = tempfile.mkdtemp(prefix="pitlane-csvfeed-")
+    src = spark.read.parquet(os.path.join(odd, "results.parquet"))
+    camel = src.select(*[src[c].alias("".join([c.split("_")[0]] + [w.title() for w in
+                                                                  c.split("_")[1:]]))
+                         for c in src.columns])
+    (camel.na.fill("\\N").coalesce(1).write.option("header", True).option("escape", '"')
+     .option("nullValue", "\\N").csv(os.path.join(folder, "results.csv")))
+    got = sorted(tuple(r) for r in R.race_winners(spark, folder).collect())
+    want = sorted(tuple(r) for r in R.race_winners(spark, odd).collect())
+    assert got == want
