@@ -124,7 +124,7 @@ def audit_results_feed(spark: SparkSession, tables_dir: str, report_dir: str | N
         "first_values": A.first_distinct_values(raw, MAPPED_COLUMNS, n_values),
     }
     for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/summary")
 
 

@@ -28,7 +28,7 @@ def write_typed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write the typed tables as Parquet under ``out_dir``; returns the folder."""
     out = out_dir or f"{run_dir(spark, 'typed')}/tables"
     for name, df in typed_tables(RaceTables(spark, tables_dir)).items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+        df.write.parquet(f"{out}/{name}.parquet")
     return out
 
 

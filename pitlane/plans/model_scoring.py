@@ -107,7 +107,7 @@ def score_with_bundle(t: RaceTables, bundle: Bundle, settings: Settings = DEFAUL
     # every model reads the entrant rows: write them once instead of recomputing
     # resolution, history and features per model
     staged = f"{run_dir(t.spark, 'scoring')}/entrants"
-    scaled.join(choice, "request_id").write.mode("overwrite").parquet(staged)
+    scaled.join(choice, "request_id").write.parquet(staged)
     scaled = t.spark.read.parquet(staged)
     if present:
         # "best" is one of the fitted models: score each underlying model once

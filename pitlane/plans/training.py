@@ -29,7 +29,7 @@ def write_training_table(spark: SparkSession, tables_dir: str, settings: Setting
     t = RaceTables(spark, tables_dir)
     path = out_dir or f"{run_dir(spark, 'training')}/training_table"
     T.training_table(t.races, t.results, t.lap_times, settings).select(
-        *T.TRAINING_COLUMNS).write.mode("overwrite").parquet(path)
+        *T.TRAINING_COLUMNS).write.parquet(path)
     table = spark.read.parquet(path)
     if table.isEmpty():
         raise EmptyTrainingSet("no training row is left after scoping and filtering")
@@ -175,7 +175,7 @@ class Prepared:
         b = self.base
 
         def stage(name: str, df: DataFrame) -> DataFrame:
-            df.write.mode("overwrite").parquet(f"{b}/{name}")
+            df.write.parquet(f"{b}/{name}")
             return spark.read.parquet(f"{b}/{name}")
 
         self.training = write_training_table(spark, tables_dir, settings, f"{b}/training_table")
