@@ -22,11 +22,10 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
-_EXACT = np.arange(256, dtype=np.uint8)
-_FOLDED = _EXACT.copy()
-_FOLDED[65:91] += 32
 # One random 64-bit value per byte value; the seed fixes them for all workers.
 _CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+_FOLDED = _CODES.copy()
+_FOLDED[65:91] = _CODES[97:123]
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -96,21 +95,27 @@ def blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES,
         row = end
 
 
-def split_words(block: Block, fold_case: bool = True, separators: np.ndarray = SPACE) -> Words:
-    """Find and hash the words of a block; ``fold_case`` lower-cases A to Z first."""
+def split_words(block: Block, fold_case: bool = True, separators: np.ndarray = SPACE,
+                cuts: np.ndarray | None = None) -> Words:
+    """Find and hash the words of a block; ``fold_case`` lower-cases A to Z first.
+
+    ``separators`` flags the bytes between words; a word also ends before each position
+    in ``cuts``.
+    """
     data, offsets = block.data, block.offsets
+    ends_before = offsets if cuts is None else np.concatenate([offsets, cuts])
     inside = np.empty(len(data) + 1, dtype=bool)
     np.logical_not(separators[data], out=inside[:-1])
     inside[-1] = False
     before = np.empty(len(data) + 1, dtype=bool)
     before[0] = False
     before[1:] = inside[:-1]
-    before[offsets] = False                 # a word never runs on from the row before
+    before[ends_before] = False               # a word never runs on from the row before
     starts = np.flatnonzero(inside & ~before)
     after = inside.copy()
-    after[offsets] = False
+    after[ends_before] = False
     ends = np.flatnonzero(~after[1:] & inside[:-1]) + 1
-    codes = _CODES[(_FOLDED if fold_case else _EXACT)[data]]
+    codes = (_FOLDED if fold_case else _CODES)[data]
     codes *= _power(_BASE, len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(codes, out=sums[1:])
