@@ -134,7 +134,7 @@ def _find_shared(group: pa.Table) -> pa.Table:
 def shingle_sets(docs: DataFrame, key: str, text: str, words: int = WORDS,
                  percent: int = PERCENT) -> DataFrame:
     """Set size n of every row and, where a partner is possible, its sorted shared shingles."""
-    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
         _to_ranges(ranges, words), "part long, ids binary, keys binary")
     found = packed.groupBy("part").applyInArrow(
@@ -147,9 +147,13 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int = WORDS,
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
-    """Whether two rows could link if the smaller shared part lay wholly in the other."""
-    most = F.least(f"{x}.s", f"{y}.s")
-    return most * 100 >= percent * (F.col(f"{x}.n") + F.col(f"{y}.n") - most)
+    """Whether members x and y of one short list could still share enough shingles.
+
+    A list holds at most the shingles of x from its place on, and the same for y, if it is
+    the first list that they share.
+    """
+    left = F.least(F.col(f"{x}.s") - F.col(f"{x}.place"), F.col(f"{y}.s") - F.col(f"{y}.place"))
+    return left * 100 >= percent * (F.col(f"{x}.n") + F.col(f"{y}.n") - left)
 
 
 def overlap(a: Column, b: Column) -> Column:
@@ -177,26 +181,44 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                        ).select("a", "b")
 
 
+def _among_distinct(sets: DataFrame, percent: int) -> DataFrame:
+    """Measure the inverted lists again now that each set occurs once; drop what stands alone."""
+    rows = sets.select("id", "n", F.explode("shared").alias("shingle"))
+    lengths = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
+    value = F.shiftleft(F.least("length", F.lit(0x7FFF)), 48) + F.col("shingle").bitwiseAND(
+        F.lit((1 << 48) - 1))
+    return rows.join(lengths, "shingle").groupBy("id").agg(
+        F.first("n").alias("n"), F.sort_array(F.collect_list(value)).alias("shared")).filter(
+        F.size("shared") * 100 >= F.col("n") * percent)
+
+
 def similar_pairs(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) that join every group of similar sets; ``sets`` has distinct sets."""
+    sets = staged(_among_distinct(sets, percent), "distinct-shared")
     size = F.size("shared")
     kept = size - F.ceil(F.col("n") * percent / 100) + 1
-    member = F.struct((size / F.col("n")).alias("part"), (-F.col("id")).alias("order"),
-                      "id", "n", size.alias("s"))
-    lists = staged(sets.select(member.alias("m"), F.explode(
-        F.slice("shared", 1, kept.cast("int"))).alias("shingle")), "short-lists")
+    lists = staged(sets.select("id", "n", size.alias("s"), F.posexplode(
+        F.slice("shared", 1, kept.cast("int"))).alias("place", "shingle")).select(
+        "shingle", F.struct((F.col("s") / F.col("n")).alias("part"), (-F.col("id")).alias("order"),
+                            "id", "n", "s", "place").alias("m")), "short-lists")
     heads = lists.groupBy("shingle").agg(F.max("m").alias("h"), F.count(F.lit(1)).alias("rows")
                                          ).filter("rows > 1").drop("rows")
     led = staged(lists.join(heads, "shingle").filter("m.id <> h.id"), "led-lists")
     tried = led.filter(_may_link("m", "h", percent)).select(
         F.col("m.id").alias("a"), F.col("h.id").alias("b")).distinct()
     links = staged(_linked(tried, sets, percent), "links")
-    # Members not linked with the head of a list still have to meet the others in that list.
-    open_members = led.join(links, (F.col("m.id") == F.col("a")) & (F.col("h.id") == F.col("b")),
-                            "left_anti").select("shingle", "m")
-    others = led.select("shingle", F.col("m").alias("o"))
-    rest = open_members.join(others, "shingle").filter(
-        "m.id <> o.id").filter(_may_link("m", "o", percent)).select(
+    # Members in another group than the head of a list still have to meet the rest of that list.
+    groups = connected_components(links)
+    led = led.join(groups.select(F.col("node").alias("id"), F.col("component").alias("g")),
+                   F.col("m.id") == F.col("id"), "left").select(
+        "shingle", "m", "h", F.coalesce("g", F.col("m.id")).alias("g"))
+    of_head = groups.select(F.col("node").alias("id"), F.col("component").alias("hg"))
+    led = led.join(of_head, F.col("h.id") == F.col("id"), "left").select(
+        "shingle", "m", "g", F.coalesce("hg", F.col("h.id")).alias("hg"))
+    apart = led.filter("g <> hg").select("shingle", "m", "g")
+    others = led.select("shingle", F.col("m").alias("o"), F.col("g").alias("og"))
+    rest = apart.join(others, "shingle").filter("g <> og").filter(
+        _may_link("m", "o", percent)).select(
         F.least("m.id", "o.id").alias("a"), F.greatest("m.id", "o.id").alias("b")).distinct()
     return links.union(_linked(rest, sets, percent))
 
