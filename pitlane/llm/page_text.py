@@ -28,11 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.llm.url_filter import url_parts
+from pitlane.session import staged
 
 RUN_WORDS = 8           # a power of two
 GROUP_PAGES = 256
 TEMPLATE_SHARE = 0.5
 MIN_PAGES = 4
+MOST_BROADCAST = 50_000     # host names sent to every task, a few megabytes at most
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b"
                   r".*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
@@ -146,10 +148,14 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: s
     host = url_parts(F.col(url))[0]
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"),
                         host.alias("host"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("parts"))
-    part = F.pmod(F.xxhash64("key"), F.col("parts"))
+    large = staged(rows.groupBy("host").agg(
+        F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("parts")).filter("parts > 1"), "large-hosts")
+    if large.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST:
+        large = F.broadcast(large)          # else a shuffle by host brings them together
+    part = F.pmod(F.xxhash64("key"), F.coalesce("parts", F.lit(1)))
     kind = pages.schema[key].dataType.simpleString()
-    return rows.join(sizes, "host").withColumn("part", part).groupBy("host", "part").applyInArrow(
+    return rows.join(large, "host", "left").withColumn("part", part).groupBy(
+        "host", "part").applyInArrow(
         _extract, f"key {kind}, url string, text string")
 
 
