@@ -96,11 +96,11 @@ def _to_ranges(ranges: int, words: int):
     return pack
 
 
-_SHARED = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("shared", pa.list_(pa.int64()))])
+_SHARED = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("shared", pa.int64())])
 
 
 def _find_shared(group: pa.Table) -> pa.Table:
-    """Shingles of one hash range held by two rows or more, listed per row.
+    """Shingles of one hash range held by two rows or more, once for each of these rows.
 
     A shared shingle is written as its number of rows (15 bits, clipped) above its 48-bit
     hash, so that sorting puts the short inverted lists first.
@@ -121,13 +121,7 @@ def _find_shared(group: pa.Table) -> pa.Table:
     shared = np.repeat(length > 1, length)
     value = np.repeat(np.minimum(length, 0x7FFF).astype(np.int64) << 48, length)[shared]
     value += hashes[shared].astype(np.int64)
-    owner = owner[shared]
-    order = np.argsort(owner, kind="stable")
-    owner, value = owner[order], value[order]
-    first = np.flatnonzero(np.diff(owner, prepend=-1))
-    lists = pa.ListArray.from_arrays(
-        pa.array(np.append(first, len(owner)).astype(np.int32)), pa.array(value))
-    return pa.table([np.concatenate(ids)[owner[first]], pa.nulls(len(first), pa.int64()), lists],
+    return pa.table([np.concatenate(ids)[owner[shared]], pa.nulls(len(value), pa.int64()), value],
                     schema=_SHARED)
 
 
@@ -138,9 +132,9 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int = WORDS,
     packed = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
         _to_ranges(ranges, words), "part long, ids binary, keys binary")
     found = packed.groupBy("part").applyInArrow(
-        _find_shared, "id long, n long, shared array<long>")
+        _find_shared, "id long, n long, shared long")
     sets = found.groupBy("id").agg(F.max("n").alias("n"),
-                                   F.flatten(F.collect_list("shared")).alias("shared"))
+                                   F.collect_list("shared").alias("shared"))
     possible = F.size("shared") * 100 >= F.col("n") * percent
     return sets.select("id", "n", F.when(possible & (F.col("n") > 0),
                                          F.sort_array("shared")).alias("shared"))
