@@ -156,17 +156,14 @@ def write_token_files(docs: DataFrame, out_dir: str, tokenizer_json: str, key: s
         if name not in _workers:
             _workers[name] = WordTokens(tokenizer_json)
         for batch in batches:
-            ids, sizes = [np.zeros(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
-            for block in blocks(batch.column(1)):
-                part, n = encode_block(block, _workers[name], end_id)
-                ids.append(part)
-                sizes.append(n)
-            sizes = np.concatenate(sizes)
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)),
-                                             pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes[1:].astype(np.int32)), lists],
-                [key, "n_tokens", "ids"])
+            for block in blocks(batch.column(1)):       # small batches keep workers small
+                ids, sizes = encode_block(block, _workers[name], end_id)
+                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, block.rows),
+                     pa.array(sizes.astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
+                    [key, "n_tokens", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     (docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key, text)
