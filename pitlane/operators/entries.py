@@ -48,12 +48,11 @@ def race_winners(results: DataFrame) -> DataFrame:
     ``result_id``; ``pos1_entries`` counts first-placed entries (above 1 for
     dead heats and shared drives).  Races need not be listed in ``races``.
     """
-    firsts = (with_pos(distinct_entries(results))
-              .filter(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull()
-                      & (F.col("pos") == 1.0)))
+    firsts = with_pos(results).filter(
+        F.col("race_id").isNotNull() & F.col("driver_id").isNotNull() & (F.col("pos") == 1.0))
     return (firsts.groupBy("race_id")
             .agg(F.max_by("driver_id", "result_id").alias("winner_driver_id"),
-                 F.count(F.lit(1)).alias("pos1_entries")))
+                 F.count_distinct("result_id").alias("pos1_entries")))
 
 
 def recent_entries(races: DataFrame, results: DataFrame, cutoff: int = 2015) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pitlane.functions.names import driver_display_name, team_display_name
-from pitlane.operators.entries import distinct_entries, driver_mean_lap, latest_constructor
+from pitlane.operators.entries import driver_mean_lap, latest_constructor
 
 MODEL_NAMES = {"best": "Best", "xgb": "GradientBoosting", "rf": "RandomForest", "knn": "KNN"}
 MODEL_KEYS = ("best", "xgb", "rf", "knn")
@@ -89,7 +89,7 @@ def attach_names(scored: DataFrame, results: DataFrame, drivers: DataFrame,
     give ``Driver <id>`` and ``Team <id>``; a driver with no team at all gets
     ``Unknown``.
     """
-    teams = (latest_constructor(distinct_entries(results))
+    teams = (latest_constructor(results)
              .join(team_names(constructors), "constructor_id", "left")
              .select("driver_id", "constructor_id", "team"))
     out = (scored.join(driver_names(drivers), "driver_id", "left")

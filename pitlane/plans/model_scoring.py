@@ -12,7 +12,7 @@ from pitlane.operators import calibration as C
 from pitlane.operators import forest as R
 from pitlane.operators import leaderboard as L
 from pitlane.operators import training as T
-from pitlane.operators.entries import distinct_entries, latest_constructor
+from pitlane.operators.entries import latest_constructor
 from pitlane.plans.models import forest_scores, knn_scores, knn_scores_all, train_models
 from pitlane.plans.scoring import _active
 from pitlane.plans.training import write_training_table
@@ -31,7 +31,7 @@ def entrant_features(kept: DataFrame, t: RaceTables, vocab: DataFrame) -> DataFr
     looked up as id 0), and the code of the request's circuit (null as 0).
     Ids unseen by the training vocabularies get code 0.
     """
-    teams = latest_constructor(distinct_entries(t.results)).withColumnRenamed(
+    teams = latest_constructor(t.results).withColumnRenamed(
         "constructor_id", "_team")
     circuits = t.races.select("race_id", F.col("circuit_id").alias("_circ"))
     team_codes = vocab.filter(F.col("vocab") == "team").select(
@@ -95,14 +95,21 @@ def class_probs(bundle: Bundle, model: str, rows: DataFrame, key: str = ENTRANT_
 
 
 def score_with_bundle(t: RaceTables, bundle: Bundle, settings: Settings = DEFAULTS) -> DataFrame:
-    """Leaderboards of every request scored by ``bundle``."""
+    """Leaderboards of every request scored by ``bundle``.
+
+    Without the vocabularies or the scaler no model can read the entrants, so chances are
+    uniform and lap figures are the drivers' own estimates.
+    """
+    readable = bundle.vocab is not None and bundle.scaler is not None
+    vocab = bundle.vocab if bundle.vocab is not None else t.spark.createDataFrame(
+        [], "vocab string, id long, code long")
     kept = _active(t, settings)
-    feats = entrant_features(kept, t, bundle.vocab)
+    feats = entrant_features(kept, t, vocab)
     rows = (feats.withColumn(ENTRANT_KEY, F.concat_ws(":", "request_id", "driver_id"))
             .withColumnRenamed("grid_feat", "grid")
             .withColumnRenamed("finish_feat", "driver_mean_prev_finish"))
     scaled = T.standardize(rows, bundle.scaler) if bundle.scaler is not None else rows
-    present = bundle.present_models()
+    present = bundle.present_models() if readable else []
     choice = L.resolve_model_choice(t.race_requests, present)
     # every model reads the entrant rows: write them once instead of recomputing
     # resolution, history and features per model
@@ -120,10 +127,10 @@ def score_with_bundle(t: RaceTables, bundle: Bundle, settings: Settings = DEFAUL
             probs = class_probs(bundle, m, sub.select(ENTRANT_KEY, *T.FEATURES))
             part = sub.join(probs, ENTRANT_KEY)
             parts = part if parts is None else parts.unionByName(part)
-        scored = own_class_probability(parts, bundle.vocab, settings.unknown_class_prob)
+        scored = own_class_probability(parts, vocab, settings.unknown_class_prob)
     else:
         scored = L.uniform_probability(scaled)
-    if bundle.lap_rf is not None and bundle.laps_rf is not None:
+    if readable and bundle.lap_rf is not None and bundle.laps_rf is not None:
         lap = R.forest_predict(bundle.lap_rf, scaled, T.FEATURES, ENTRANT_KEY, "_lap")
         laps = R.forest_predict(bundle.laps_rf, scaled, T.FEATURES, ENTRANT_KEY, "_laps")
         scored = (scored.join(lap, ENTRANT_KEY).join(laps, ENTRANT_KEY)

@@ -105,7 +105,7 @@ FROM ({VALID_ENTRIES_SQL}) WHERE constructor_id IS NOT NULL GROUP BY driver_id""
 
 def latest_constructor_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's latest team over all results."""
-    return E.latest_constructor(E.distinct_entries(RaceTables(spark, tables_dir).results))
+    return E.latest_constructor(RaceTables(spark, tables_dir).results)
 
 
 LATEST_CONSTRUCTOR_ALL_SQL = """

@@ -22,8 +22,7 @@ def start_lap_means(spark: SparkSession, source: str, table_dir: str, checkpoint
     laps = (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source))
-    means = (laps.dropDuplicates()
-             .filter(F.col("milliseconds").isNotNull())
+    means = (laps.filter(F.col("milliseconds").isNotNull()).dropDuplicates()
              .groupBy("driver_id")
              .agg(F.count(F.lit(1)).alias("laps"), F.sum("milliseconds").alias("sum_ms")))
 

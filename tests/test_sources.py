@@ -70,3 +70,16 @@ def test_jobs_read_csv_feeds(spark, odd):
     got = sorted(tuple(r) for r in R.race_winners(spark, folder).collect())
     want = sorted(tuple(r) for r in R.race_winners(spark, odd).collect())
     assert got == want
+
+
+def test_scoring_with_an_empty_bundle_is_uniform(spark, odd, tmp_path):
+    from pitlane.plans.model_scoring import score_with_bundle
+    from pitlane.sources.tables import RaceTables
+    board = score_with_bundle(RaceTables(spark, odd), load_bundle(spark, str(tmp_path))).collect()
+    assert board and all(0 < r.prob <= 1 for r in board)
+    by_request = {}
+    for r in board:
+        by_request.setdefault(r.request_id, []).append(r)
+    for rows in by_request.values():
+        assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
+        assert len({r.prob for r in rows}) == 1

@@ -58,3 +58,14 @@ def test_lap_means_restart(spark, odd):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-6
+
+
+def test_older_row_in_a_later_batch_does_not_win(spark, tmp_path):
+    from pitlane.streaming.tables import read_merged, write_batch
+    table = str(tmp_path / "table")
+    schema = "result_id long, points int, loaded_at int"
+    assert read_merged(spark, table, "result_id", "loaded_at", schema).count() == 0
+    write_batch(spark.createDataFrame([(1, 25, 200), (2, 8, 100)], schema), 0, table)
+    write_batch(spark.createDataFrame([(1, 18, 100), (2, 10, 300)], schema), 1, table)
+    merged = read_merged(spark, table, "result_id", "loaded_at", schema)
+    assert sorted((r.result_id, r.points) for r in merged.collect()) == [(1, 25), (2, 10)]
