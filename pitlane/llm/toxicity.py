@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.columns import fold_of, sample_per_class
 from pitlane.llm.words import Block, blocks, mix
+from pitlane.session import staged
 
 SLOTS = 1 << 20
 GRAM = 5
+PER_CLASS = 3000
 _ROWS = 1024
 # Letters are folded to lower case, bytes of other scripts stay, the rest is a gap.
 _CHARS = np.full(256, 32, dtype=np.uint64)
@@ -99,7 +101,7 @@ def _fit(texts: pa.ChunkedArray, toxic: np.ndarray, features: int, ridge: float,
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", *,
-                 per_class: int = 3000, features: int = 800, ridge: float = 1.0,
+                 per_class: int = PER_CLASS, features: int = 800, ridge: float = 1.0,
                  seed: int = 3) -> ToxicityModel | None:
     """Fit on at most about ``per_class`` texts of each label (0 and 1); None without both.
 
@@ -154,7 +156,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = fold_of("doc_id", 3) == 1
-    model = fit_toxicity(docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    # The sample is drawn from the labels alone: it has a fixed bound, so it goes to the texts.
+    chosen = sample_per_class(labels.filter(~held_out), "toxic", "doc_id", PER_CLASS, seed=3).select(
+        F.col("text").alias("doc_id"), F.col("label").alias("toxic"))
+    model = fit_toxicity(staged(
+        docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity-sample"))
     scored = docs.select("doc_id", held_out.alias("held_out"),
                          toxicity_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
