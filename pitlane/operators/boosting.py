@@ -1,27 +1,19 @@
 """Multiclass gradient-boosted trees with a softmax loss, fitted on Spark.
 
 Rows are first reduced by Spark to *cells*: the distinct tuples of binned
-feature values, with the number of rows of each class in the cell.  Binning
-uses quantile edges, so the number of cells is bounded by ``max_bins ** d``
-however many rows there are, and trees grown on cells are exactly the
-histogram trees grown on rows.  Each boosting round is one Spark job:
-
-1. softmax probabilities and the summed gradient and Hessian of every
-   (cell, class) pair, with a window over the cell's classes;
-2. ``applyInPandas`` grouped by class grows that class's depth-limited
-   regression tree over the cell histogram (level by level, Newton leaf
-   weights with L2 regularisation);
-3. the leaf values are joined back to update the per-(cell, class) margins.
-
-The (cell, class) state is checkpointed every round to the session's
-checkpoint folder, which keeps the lineage flat and survives lost executors.
-
-A Spark job per round costs far more than the arithmetic when the histogram
-is small, so the histogram is counted first: when cells x classes is within
-``max_compact_entries`` (a fixed bound, independent of the row count) all
-rounds run over the histogram inside one grouped task; beyond the bound the
-per-round distributed path above is used.  Both grow the same trees from
-the same histogram.
+feature values, with the number of rows of each class in the cell.  Trees grown
+on cells are exactly the histogram trees grown on rows.  The state is one row
+per (cell, class) with the class's margin, and each pass over it is one Spark job:
+
+1. a window over each cell's classes sums the exponentials of the other margins;
+2. ``applyInPandas`` grouped by class grows that class's next
+   ``rounds_per_pass`` depth-limited trees (level by level, Newton leaf weights
+   with L2 regularisation) while the other classes' margins stay as they were;
+3. the new margins and trees are written to the session's shared folder, which
+   keeps the lineage flat and survives lost executors.
+
+All classes are fitted in parallel, by the same path at every table size.  A
+class's task holds every cell once; ``max_fit_rows`` bounds their number.
 Prediction applies the fitted trees to binned rows with ``mapInPandas``.
 """
 
@@ -37,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pitlane.session import checkpoint_root
+from pitlane.session import staged
 
 try:
     from pyspark import cloudpickle
@@ -68,10 +60,19 @@ class BoostedModel:
 
 
 def fit_edges(train: DataFrame, features, max_bins: int = 64) -> list:
-    """Quantile bin edges per feature (at most ``max_bins - 1`` distinct cut points)."""
+    """Bin edges per feature: between all its values if ``max_bins`` hold them, else quantiles.
+
+    Coded ids therefore keep a bin each when ``max_bins`` is at least the number of codes.
+    """
     probs = [i / max_bins for i in range(1, max_bins)]
-    qs = train.approxQuantile(list(features), probs, 1e-4)
-    return [sorted(set(float(x) for x in q)) for q in qs]
+    edges = []
+    for f in features:
+        values = sorted(float(r[0]) for r in train.select(f).filter(F.col(f).isNotNull())
+                        .distinct().limit(max_bins + 1).collect())
+        if len(values) > max_bins:
+            values = sorted(set(train.approxQuantile(f, probs, 1e-4))) + [None]
+        edges.append(values[:-1])
+    return edges
 
 
 def bin_columns(df: DataFrame, features, edges) -> DataFrame:
@@ -188,123 +189,95 @@ def _margins(arrays, bins: np.ndarray, depth: int) -> np.ndarray:
     return margin
 
 
-def _boost_compact(bins: np.ndarray, n: np.ndarray, ny: np.ndarray, nbins, rounds: int,
-                   depth: int, rate: float, lam: float, min_child: float):
-    """All boosting rounds over a cell histogram held in one task."""
-    n_cells, k = ny.shape
-    margin = np.zeros((n_cells, k))
+def fit_sample(train: DataFrame, label: str, max_fit_rows: int, seed: int,
+               min_label_rows: int = 100) -> DataFrame:
+    """About ``max_fit_rows`` rows at most, drawn by a seeded hash of the whole row.
+
+    Labels keep their shares, but at least about ``min_label_rows`` rows each.
+    """
+    sizes = train.groupBy(label).agg(F.count(F.lit(1)).alias("_n_label"))
+    total = sizes.agg(F.sum("_n_label")).first()[0] or 0
+    share = F.greatest(F.lit(max_fit_rows / max(total, 1)), F.lit(min_label_rows) / F.col("_n_label"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *train.columns), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return train.join(sizes, label).filter(draw < share).select(*train.columns)
+
+
+def _boost_class(bins: np.ndarray, n: np.ndarray, ny: np.ndarray, margin: np.ndarray,
+                 others: np.ndarray, nbins, rounds: int, depth: int, rate: float, lam: float,
+                 min_child: float):
+    """Grow one class's next trees; ``others`` is the log of the other classes' summed exponentials."""
     trees = []
     for _ in range(rounds):
-        z = margin - margin.max(1, keepdims=True)
-        e = np.exp(z)
-        p = e / e.sum(1, keepdims=True)
-        g = n[:, None] * p - ny
-        h = n[:, None] * np.maximum(2.0 * p * (1.0 - p), 1e-16)
-        rnd, delta = _grow_trees(bins, g, h, nbins, depth, lam, min_child, rate)
-        margin += delta
-        trees.append(rnd)
-    return trees
+        p = 1.0 / (1.0 + np.exp(np.clip(others - margin, -500.0, 500.0)))
+        g = n * p - ny
+        h = n * np.maximum(2.0 * p * (1.0 - p), 1e-16)
+        grown, delta = _grow_trees(bins, g[:, None], h[:, None], nbins, depth, lam, min_child, rate)
+        margin = margin + delta[:, 0]
+        trees.append(grown[0])
+    return trees, margin
 
 
 def fit_boosted(train: DataFrame, features, n_classes: int, rounds: int = 200,
                 depth: int = 6, rate: float = 0.1, lam: float = 1.0,
                 min_child_weight: float = 1.0, max_bins: int = 64, label: str = "label",
-                max_compact_entries: int = 4_000_000) -> BoostedModel:
-    """Fit softmax gradient boosting on ``train`` (features and a 0..K-1 label)."""
-    spark = train.sparkSession
-    checkpoint_root(spark)
+                rounds_per_pass: int = 10, max_fit_rows: int = 500_000,
+                seed: int = 42) -> BoostedModel:
+    """Fit softmax gradient boosting on ``train`` (features and a 0..K-1 label).
+
+    Fitting uses at most about ``max_fit_rows`` labelled rows (see ``fit_sample``).
+    """
     feats = list(features)
     d = len(feats)
+    bcols = [f"_b{i}" for i in range(d)]
     edges = fit_edges(train, feats, max_bins)
     nbins = [len(e) + 1 for e in edges]
-    binned = bin_columns(train.select(*feats, F.col(label).cast("int").alias("_y")), feats, edges)
-    cell_id = F.lit(0).cast("long")
-    for i in range(d):
-        cell_id = cell_id * F.lit(nbins[i]) + F.col(f"_b{i}")
-    cells = (binned.withColumn("_cell", cell_id)
-             .groupBy("_cell", *[f"_b{i}" for i in range(d)])
-             .agg(F.count(F.lit(1)).alias("_n")))
-    # class counts per cell from a grouped count, not a collected list
-    ycounts = binned.withColumn("_cell", cell_id).groupBy("_cell", "_y").agg(
-        F.count(F.lit(1)).alias("_ny"))
-    cells = cells.persist()
-    n_cells = cells.count()
-    if n_cells * n_classes <= max_compact_entries:
-        trees = _fit_compact(cells, ycounts, d, n_classes, nbins, rounds, depth, rate, lam,
-                             min_child_weight)
-        cells.unpersist()
-        return BoostedModel(edges, feats, n_classes, depth, trees)
-    state = (cells.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
-             .join(ycounts.withColumnRenamed("_y", "_k"), ["_cell", "_k"], "left")
-             .select("_cell", "_k", *[f"_b{i}" for i in range(d)], "_n",
-                     F.coalesce("_ny", F.lit(0)).cast("double").alias("_ny"),
-                     F.lit(0.0).alias("_f"))
-             .checkpoint())
-    bcols = [f"_b{i}" for i in range(d)]
-    state_cols = ["_cell", "_k", *bcols, "_n", "_ny", "_f"]
-    schema = ("_cell long, _k int, " + ", ".join(f"{b} int" for b in bcols)
-              + ", _n long, _ny double, _f double, _tree string")
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_cell", ignore_index=True)
-        bins = pdf[bcols].to_numpy(dtype=np.int64)
-        trees_k, delta = _grow_trees(bins, pdf[["_g"]].to_numpy(), pdf[["_h"]].to_numpy(),
-                                     nbins, depth, lam, min_child_weight, rate)
-        tree = trees_k[0]
-        out = pdf[state_cols].copy()
-        out["_f"] = out["_f"].to_numpy() + delta[:, 0]
-        out["_tree"] = None
-        out.loc[out.index[:1], "_tree"] = json.dumps(tree)
-        return out
-
-    trees = []
-    wcell = Window.partitionBy("_cell")
-    state = state.select(*state_cols)
-    for _ in range(rounds):
-        z = F.col("_f") - F.max("_f").over(wcell)
-        grads = (state.withColumn("_e", F.exp(z))
-                 .withColumn("_p", F.col("_e") / F.sum("_e").over(wcell))
-                 .withColumn("_g", F.col("_n") * F.col("_p") - F.col("_ny"))
-                 .withColumn("_h", F.col("_n") * F.greatest(
-                     2.0 * F.col("_p") * (1.0 - F.col("_p")), F.lit(1e-16))))
-        out = grads.select(*state_cols, "_g", "_h").groupBy("_k").applyInPandas(grow, schema)
-        # checkpointed every round: keeps the plan flat across 200 rounds
-        out = out.persist()
-        nxt = out.select(*state_cols).checkpoint()
-        got = {row["_k"]: json.loads(row["_tree"])
-               for row in out.filter(F.col("_tree").isNotNull()).select("_k", "_tree").collect()}
-        trees.append([got.get(k, {"feat": [-1], "thr": [0], "value": [0.0]})
-                      for k in range(n_classes)])
-        out.unpersist()
-        state = nxt
+    drawn = fit_sample(train, label, max_fit_rows, seed)
+    binned = bin_columns(drawn.select(*feats, F.col(label).cast("int").alias("_k")), feats, edges)
+    counts = staged(binned.groupBy(*bcols, "_k").agg(F.count(F.lit(1)).cast("double").alias("_ny")),
+                    "boost-counts")
+    state = (counts.groupBy(*bcols).agg(F.sum("_ny").alias("_n"))
+             .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
+             .join(counts, [*bcols, "_k"], "left")
+             .select("_k", *bcols, "_n", F.coalesce("_ny", F.lit(0.0)).alias("_ny"),
+                     F.lit(0.0).alias("_f")))
+    columns = state.columns
+    schema = ("_k int, " + ", ".join(f"{b} int" for b in bcols)
+              + ", _n double, _ny double, _f double, _trees string")
+    # the other classes' exponentials: those of lower codes plus those of higher codes,
+    # added in code order so that sums do not depend on row order
+    cell = Window.partitionBy(*bcols)
+    lower = cell.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    higher = cell.orderBy(F.desc("_k")).rowsBetween(Window.unboundedPreceding, -1)
+    trees = [[None] * n_classes for _ in range(rounds)]
+    for start in range(0, rounds, rounds_per_pass):
+        step = min(rounds_per_pass, rounds - start)
+
+        def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+            pdf = pdf.sort_values(bcols, ignore_index=True)
+            grown, margin = _boost_class(
+                pdf[bcols].to_numpy(dtype=np.int64), pdf["_n"].to_numpy(), pdf["_ny"].to_numpy(),
+                pdf["_f"].to_numpy(), pdf["_o"].to_numpy(), nbins, step, depth, rate, lam,
+                min_child_weight)
+            out = pdf[columns].copy()
+            out["_f"] = margin
+            out["_trees"] = None
+            out.loc[out.index[:1], "_trees"] = json.dumps(grown)
+            return out
+
+        others = (state.withColumn("_m", F.max("_f").over(cell))
+                  .withColumn("_e", F.exp(F.col("_f") - F.col("_m")))
+                  .withColumn("_s", F.coalesce(F.sum("_e").over(lower), F.lit(0.0))
+                              + F.coalesce(F.sum("_e").over(higher), F.lit(0.0)))
+                  .select(*columns, (F.col("_m") + F.log(F.greatest("_s", F.lit(1e-200))))
+                          .alias("_o")))
+        done = staged(others.groupBy("_k").applyInPandas(grow, schema), "boost-pass")
+        for row in done.filter(F.col("_trees").isNotNull()).select("_k", "_trees").collect():
+            for r, tree in enumerate(json.loads(row["_trees"])):
+                trees[start + r][row["_k"]] = tree
+        state = done.select(*columns)
     return BoostedModel(edges, feats, n_classes, depth, trees)
 
 
-def _fit_compact(cells: DataFrame, ycounts: DataFrame, d: int, n_classes: int, nbins,
-                 rounds: int, depth: int, rate: float, lam: float, min_child: float) -> list:
-    """Run every round over the size-checked histogram in a single grouped task."""
-    bcols = [f"_b{i}" for i in range(d)]
-    counts = (ycounts.groupBy("_cell").agg(F.map_from_entries(F.collect_list(
-        F.struct("_y", "_ny"))).alias("_ys")))
-    hist = (cells.join(counts, "_cell")
-            .select(F.lit(0).alias("_g"), "_cell", *bcols, "_n", "_ys"))
-
-    def boost(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_cell")
-        bins = pdf[bcols].to_numpy(dtype=np.int64)
-        ny = np.zeros((len(pdf), n_classes))
-        for i, ys in enumerate(pdf["_ys"]):
-            for y, c in (ys.items() if isinstance(ys, dict) else ys):
-                ny[i, int(y)] = c
-        trees = _boost_compact(bins, pdf["_n"].to_numpy(dtype=float), ny, nbins, rounds,
-                               depth, rate, lam, min_child)
-        return pd.DataFrame({"trees": [json.dumps(trees)]})
-
-    # one group on purpose: the histogram's size was checked by the caller
-    row = hist.groupBy("_g").applyInPandas(boost, "trees string").first()
-    return json.loads(row["trees"])
-
-
 def predict_boosted(model: BoostedModel, df: DataFrame, key: str = "result_id") -> DataFrame:
     """Class probabilities (``probs``, K-long array) for every row of ``df``."""
     binned = bin_columns(df.select(key, *model.features), model.features, model.edges)

@@ -18,9 +18,12 @@ def assemble(df: DataFrame, features) -> DataFrame:
 
 
 def fit_forest_classifier(train: DataFrame, features, n_classes: int, trees: int = 300,
-                          depth: int = 14, seed: int = 42, label: str = "label"):
+                          depth: int = 14, seed: int = 42, label: str = "label",
+                          max_bins: int = 32):
     """Bootstrapped Gini forest over the square root of the features per split.
 
+    Coded ids are told apart when ``max_bins`` is at least the number of codes.
+
     The label carries nominal metadata with all ``n_classes`` classes, so the
     probability vector always has K entries, even when a class is absent
     from this training set.
@@ -30,7 +33,8 @@ def fit_forest_classifier(train: DataFrame, features, n_classes: int, trees: int
         "_y", F.col(label).cast("double").alias("_y", metadata=meta))
     return RandomForestClassifier(
         featuresCol=VEC, labelCol="_y", numTrees=trees, maxDepth=depth,
-        featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, seed=seed).fit(data)
+        featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, seed=seed,
+        maxBins=max_bins).fit(data)
 
 
 def forest_probs(model, df: DataFrame, features, key: str = "result_id") -> DataFrame:
@@ -40,11 +44,12 @@ def forest_probs(model, df: DataFrame, features, key: str = "result_id") -> Data
 
 
 def fit_forest_regressor(rows: DataFrame, features, target: str, trees: int = 200,
-                         depth: int = 14, seed: int = 42):
+                         depth: int = 14, seed: int = 42, max_bins: int = 32):
     """Bootstrapped regression forest considering every feature at each split."""
     return RandomForestRegressor(
         featuresCol=VEC, labelCol=target, numTrees=trees, maxDepth=depth,
-        featureSubsetStrategy="all", bootstrap=True, seed=seed).fit(assemble(rows, features))
+        featureSubsetStrategy="all", bootstrap=True, seed=seed,
+        maxBins=max_bins).fit(assemble(rows, features))
 
 
 def forest_predict(model, df: DataFrame, features, key: str = "result_id",

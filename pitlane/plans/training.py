@@ -189,7 +189,10 @@ class Prepared:
             "result_id", "label", *T.FEATURES, "is_test"))
         self.train = self.split.filter(~F.col("is_test"))
         self.test = self.split.filter(F.col("is_test"))
-        self.n_classes = self.vocab.filter(F.col("vocab") == "winner").count()
+        sizes = {r["vocab"]: r["count"] for r in self.vocab.groupBy("vocab").count().collect()}
+        self.n_classes = sizes.get("winner", 0)
+        # trees need a bin for each team and circuit code to tell them apart
+        self.tree_bins = max(64, sizes.get("team", 0), sizes.get("circuit", 0))
 
 
 def _prepared(spark, tables_dir, settings) -> Prepared:

@@ -46,17 +46,36 @@ def _check_probs(probs_df, test, n_classes, min_hit=0.9):
     assert hits / len(rows) >= min_hit
 
 
-def test_boosted_laws_and_paths_agree(spark, clusters):
+def test_boosted_laws(spark, clusters):
     train, test = clusters
-    compact = B.fit_boosted(train, FEATS, 3, rounds=8, depth=3)
-    spread = B.fit_boosted(train, FEATS, 3, rounds=8, depth=3, max_compact_entries=0)
-    for r1, r2 in zip(compact.trees, spread.trees):
-        for t1, t2 in zip(r1, r2):
-            assert t1["feat"] == t2["feat"] and t1["thr"] == t2["thr"]
-            assert np.allclose(t1["value"], t2["value"], atol=1e-12)
-    _check_probs(B.predict_boosted(compact, test), test, 3)
-    again = B.BoostedModel.from_json(compact.to_json())
-    assert again.trees == compact.trees
+    model = B.fit_boosted(train, FEATS, 3, rounds=12, depth=3, rounds_per_pass=5)
+    assert len(model.trees) == 12 and all(t for rnd in model.trees for t in rnd)
+    _check_probs(B.predict_boosted(model, test), test, 3)
+    again = B.fit_boosted(train.repartition(5), FEATS, 3, rounds=12, depth=3, rounds_per_pass=5)
+    assert again.trees == model.trees
+    assert B.BoostedModel.from_json(model.to_json()).trees == model.trees
+
+
+@pytest.mark.parametrize("fit", ["boosted", "forest"])
+def test_trees_tell_adjacent_codes_apart(spark, fit):
+    # code 44 alone has its own class, both its neighbours have the other one
+    rows = [(i, int(i % 90 == 44), float(i % 90)) for i in range(900)]
+    df = spark.createDataFrame(rows, "result_id long, label long, code double")
+    if fit == "boosted":
+        model = B.fit_boosted(df, ["code"], 2, rounds=60, depth=6, max_bins=90)
+        probs = B.predict_boosted(model, df)
+    else:
+        model = R.fit_forest_classifier(df, ["code"], 2, trees=5, depth=14, max_bins=90)
+        probs = R.forest_probs(model, df, ["code"])
+    _check_probs(probs, df, 2, min_hit=1.0)
+
+
+def test_fit_sample_keeps_rare_labels(spark):
+    df = spark.range(20000).select(F.col("id").alias("result_id"),
+                                   (F.col("id") < 50).cast("long").alias("label"))
+    sizes = dict(B.fit_sample(df, "label", 2000, 42).groupBy("label").count().collect())
+    assert sizes[1] == 50 and 1700 < sizes[0] < 2300
+    assert B.fit_sample(df, "label", 20000, 42).count() == 20000
 
 
 def test_forest_laws(spark, clusters):
@@ -175,3 +194,17 @@ def test_grouped_knn_equals_separate_searches(spark):
                                FEATS, 7).collect():
             separate[(f, r["result_id"], r["label"])] = r["share"]
     assert grouped == separate
+
+
+def test_knn_outlier_equals_brute_force(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, int(i % 3), *map(float, rng.normal(0, 1, 4).round(3))) for i in range(120)]
+    rows.append((500, 0, 60.0, -45.0, 30.0, 80.0))
+    df = spark.createDataFrame(rows, "result_id long, label long, a double, b double, "
+                                     "c double, d double")
+    got = {r["label"]: r["share"] for r in
+           N.vote_shares(df.filter("result_id < 120"), df.filter("result_id = 500"),
+                         FEATS, 7).collect()}
+    want = _brute_force(rows[:120], rows[120:], 7)[500]
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[lab], want[lab]) for lab in want)
