@@ -21,6 +21,7 @@ class Settings:
     fallback_laps: int = 50
     missing_grid: float = 99.0
     missing_finish: float = 99.0
+    form_races: int = 5
     unknown_class_prob: float = 1e-6
     min_pred_lap_sec: float = 20.0
     min_pred_laps: int = 1

@@ -114,3 +114,27 @@ def history_for_targets(races: DataFrame, results: DataFrame, targets: DataFrame
         F.coalesce("mean_grid", F.lit(float(grid_default))).alias("mean_grid"),
         F.coalesce("appearances", F.lit(0)).cast("long").alias("appearances"),
         F.col("last_year").cast("long").alias("last_year"))
+
+
+def recent_form(races: DataFrame, results: DataFrame, last: int = 5,
+                finish_default=99.0) -> DataFrame:
+    """Mean finish over each driver's ``last`` latest races of earlier days.
+
+    One row per (race, driver) of a dated race.  Of races on one day the higher
+    race id is the later.  The window holds one row per race of a driver.
+    """
+    raced = (dated_entries(races, results).groupBy("driver_id", "race_date", "race_id")
+             .agg(F.sum("pos").alias("sum_pos"), F.count("pos").alias("n_pos")))
+    before = (Window.partitionBy("driver_id").orderBy("race_date", "race_id")
+              .rowsBetween(-last, -1))
+    # the first race of a day sees earlier days only, and speaks for the whole day
+    day = Window.partitionBy("driver_id", "race_date").orderBy("race_id")
+    return (raced.withColumn("_sum", F.sum("sum_pos").over(before))
+            .withColumn("_n", F.coalesce(F.sum("n_pos").over(before), F.lit(0)))
+            .withColumn("_races", F.count(F.lit(1)).over(before))
+            .select("race_id", "driver_id",
+                    *[F.first(c).over(day).alias(c) for c in ("_sum", "_n", "_races")])
+            .select("race_id", "driver_id",
+                    F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
+                    .otherwise(F.lit(float(finish_default))).alias("form_finish"),
+                    F.col("_races").alias("form_races"), F.col("_n").alias("form_finishes")))

@@ -40,21 +40,27 @@ def race_entrants(targets: DataFrame, results: DataFrame) -> DataFrame:
             .drop("_field"))
 
 
-def keep_active(entrants: DataFrame, key: str = "request_id",
+def mark_active(entrants: DataFrame, key: str = "request_id",
                 threshold_col: str = "active_year_min", default_year: int = 2018) -> DataFrame:
-    """Keep entrants active since the threshold year, or all when none is.
+    """Add ``kept``: whether an entrant was active since the threshold year.
 
-    The threshold is ``threshold_col`` (null means ``default_year``; 0 or less
-    turns the filter off).  An entrant with a null ``last_year`` counts as
-    active.  The window spans one race's field, so it stays small.
+    All entrants are kept when none was active.  The threshold is
+    ``threshold_col`` (null means ``default_year``; 0 or less turns the filter
+    off).  An entrant with a null ``last_year`` counts as active.  The window
+    spans one race's field, so it stays small.
     """
     a = F.coalesce(F.col(threshold_col), F.lit(default_year))
     active = (a <= 0) | F.col("last_year").isNull() | (F.col("last_year") >= a)
-    w = Window.partitionBy(key)
     return (entrants.withColumn("_active", active)
-            .withColumn("_any", F.max(F.col("_active").cast("int")).over(w))
-            .filter(F.col("_active") | (F.col("_any") == 0))
-            .drop("_active", "_any"))
+            .withColumn("kept", F.col("_active")
+                        | ~F.bool_or("_active").over(Window.partitionBy(key)))
+            .drop("_active"))
+
+
+def keep_active(entrants: DataFrame, key: str = "request_id",
+                threshold_col: str = "active_year_min", default_year: int = 2018) -> DataFrame:
+    """Only the entrants that ``mark_active`` keeps."""
+    return mark_active(entrants, key, threshold_col, default_year).filter("kept").drop("kept")
 
 
 def uniform_probability(kept: DataFrame, key: str = "request_id") -> DataFrame:

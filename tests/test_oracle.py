@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pitlane.plans import audit, loading, models, results, scoring, training
+from pitlane.plans import audit, backtest, loading, models, results, scoring, training
 from tests.conftest import data_root
 from tests.oracle import assert_matches
 
@@ -26,7 +26,8 @@ RELATIONAL = [
         "results_table_summary", "column_fill_profile", "row_validity_summary",
         "invalid_row_examples", "non_numeric_positions", "preview_rows",
         "first_distinct_values", "audit_results_feed")
-] + [(loading, "load_race_tables")]
+] + [(loading, "load_race_tables"), (backtest, "driver_form_rolling"),
+     (backtest, "leaderboard_backtest")]
 
 PREPARATION = [
     (training, n) for n in (
