@@ -143,3 +143,25 @@ def first_distinct_values(raw: DataFrame, cols, n: int = 20,
     return (firsts.withColumn("ordinal", F.row_number().over(w).cast("long"))
             .filter(F.col("ordinal") <= n)
             .select("column_name", "ordinal", "value"))
+
+
+def lap_outliers(lap_times: DataFrame, min_ms: int = 1000, max_ms: int = 3_600_000,
+                 far: float = 3.5) -> DataFrame:
+    """Implausible laps per race and driver.
+
+    A lap counts once: as shorter than ``min_ms``, as ``max_ms`` or longer, or as more than
+    ``far`` robust deviations (1.4826 times the median absolute deviation) from the driver's
+    median in that race.  Each window holds one driver's laps of one race.
+    """
+    laps = Window.partitionBy("race_id", "driver_id")
+    ms = F.col("milliseconds")
+    gap = F.abs(ms - F.col("median_ms"))
+    short, long = ms < min_ms, ms >= max_ms
+    away = (F.col("_mad") > 0) & (gap > F.lit(far * 1.4826) * F.col("_mad"))
+    return (lap_times.filter(ms.isNotNull()).distinct()
+            .withColumn("median_ms", F.median("milliseconds").over(laps))
+            .withColumn("_mad", F.median(gap).over(laps))
+            .groupBy("race_id", "driver_id")
+            .agg(F.count(F.lit(1)).alias("laps"), F.first("median_ms").alias("median_ms"),
+                 F.count_if(short).alias("under_second"), F.count_if(long).alias("hour_or_more"),
+                 F.count_if(~short & ~long & away).alias("far_from_median")))

@@ -138,3 +138,24 @@ def recent_form(races: DataFrame, results: DataFrame, last: int = 5,
                     F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
                     .otherwise(F.lit(float(finish_default))).alias("form_finish"),
                     F.col("_races").alias("form_races"), F.col("_n").alias("form_finishes")))
+
+
+def team_record(races: DataFrame, results: DataFrame, finish_default=99.0) -> DataFrame:
+    """Each team's mean finish, entries and wins before every dated race it entered.
+
+    Entries without a driver count.  The window holds one row per race of a team.
+    """
+    dates = race_dates(races).filter(F.col("race_date").isNotNull())
+    entries = with_pos(distinct_entries(results.filter(
+        F.col("constructor_id").isNotNull() & F.col("race_id").isNotNull())))
+    raced = (entries.join(dates, "race_id").groupBy("constructor_id", "race_date", "race_id")
+             .agg(F.sum("pos").alias("sum_pos"), F.count("pos").alias("n_pos"),
+                  F.count(F.lit(1)).alias("n"), F.max((F.col("pos") == 1).cast("int")).alias("won")))
+    earlier = (Window.partitionBy("constructor_id").orderBy(F.unix_date("race_date"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    return raced.select(
+        "race_id", "constructor_id",
+        F.coalesce(F.try_divide(F.sum("sum_pos").over(earlier), F.sum("n_pos").over(earlier)),
+                   F.lit(float(finish_default))).alias("mean_finish"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("entries"),
+        F.coalesce(F.sum("won").over(earlier), F.lit(0)).alias("wins"))

@@ -149,3 +149,21 @@ SELECT count(*)::BIGINT AS total_rows,
        count_if(NOT coalesce(regexp_full_match(position, '\s*-?[0-9]+\s*'), false))::BIGINT
          AS non_numeric_positions
 FROM results"""
+
+
+def lap_time_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of implausible lap times per race and driver."""
+    return A.lap_outliers(RaceTables(spark, tables_dir).lap_times)
+
+
+LAP_TIME_OUTLIERS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM lap_times WHERE milliseconds IS NOT NULL),
+m AS (SELECT *, median(milliseconds) OVER (PARTITION BY race_id, driver_id) AS med FROM l),
+d AS (SELECT *, median(abs(milliseconds - med)) OVER (PARTITION BY race_id, driver_id) AS mad
+      FROM m)
+SELECT race_id, driver_id, count(*)::BIGINT AS laps, first(med)::DOUBLE AS median_ms,
+       count_if(milliseconds < 1000)::BIGINT AS under_second,
+       count_if(milliseconds >= 3600000)::BIGINT AS hour_or_more,
+       count_if(milliseconds >= 1000 AND milliseconds < 3600000 AND mad > 0
+                AND abs(milliseconds - med) > 3.5 * 1.4826 * mad)::BIGINT AS far_from_median
+FROM d GROUP BY race_id, driver_id"""

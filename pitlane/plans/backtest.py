@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from pitlane.config import DEFAULTS, Settings
 from pitlane.operators import leaderboard as L
 from pitlane.operators.entries import race_dates, race_winners
-from pitlane.operators.history import history_for_targets, recent_form
+from pitlane.operators.history import history_for_targets, recent_form, team_record
 from pitlane.plans.results import DATE_SQL, ENTRIES_SQL, RACE_WINNERS_SQL
 from pitlane.plans.scoring import _history_sql
 from pitlane.sources.tables import RaceTables
@@ -88,3 +88,23 @@ SELECT r.race_id, w.winner_driver_id, r.entrants::BIGINT AS entrants, r.kept::BI
        CASE WHEN in_board THEN board_rank END::BIGINT AS board_rank,
        in_board AND board_rank <= 20 AS on_board, r.history_rank::BIGINT AS history_rank
 FROM r JOIN ({RACE_WINNERS_SQL}) w ON w.race_id = r.race_id AND w.winner_driver_id = r.driver_id"""
+
+
+def team_history_all_races(spark: SparkSession, tables_dir: str,
+                           settings: Settings = DEFAULTS) -> DataFrame:
+    """Each team's record before every race it entered."""
+    t = RaceTables(spark, tables_dir)
+    return team_record(t.races, t.results, settings.missing_finish)
+
+
+TEAM_HISTORY_ALL_RACES_SQL = f"""
+WITH rd AS (SELECT race_id, {DATE_SQL} AS d FROM races),
+e AS (SELECT e.race_id, e.constructor_id, e.result_id, e.pos, rd.d
+      FROM ({ENTRIES_SQL}) e JOIN rd USING (race_id)
+      WHERE e.constructor_id IS NOT NULL AND rd.d IS NOT NULL)
+SELECT t.race_id, t.constructor_id, coalesce(avg(e.pos), 99.0) AS mean_finish,
+       count(e.result_id)::BIGINT AS entries,
+       count(DISTINCT CASE WHEN e.pos = 1 THEN e.race_id END)::BIGINT AS wins
+FROM (SELECT DISTINCT race_id, constructor_id, d FROM e) t
+LEFT JOIN e ON e.constructor_id = t.constructor_id AND e.d < t.d
+GROUP BY t.race_id, t.constructor_id"""

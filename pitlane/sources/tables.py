@@ -3,7 +3,9 @@
 A folder may hold ``<name>.parquet`` or, for feeds that arrive as text,
 ``<name>.csv`` with camelCase headers (``raceId``) and ``\\N`` for missing
 values.  CSV tables are read as text, renamed to snake_case and their
-numeric columns parsed once; text columns such as ``position`` stay as sent.
+numeric columns parsed once.  Null markers in text become null, except in
+``results``, whose columns such as ``position`` stay as sent for the audit.
+Lap times, driver names and team names are optional: an absent table is empty.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.functions.text import strip_ws
+from pitlane.functions.text import null_if_marker, strip_ws
 
 TABLE_NAMES = ("races", "results", "lap_times", "drivers", "constructors", "race_requests")
 
@@ -29,6 +31,12 @@ CSV_TYPES = {
     "constructors": {"constructor_id": "long"},
     "race_requests": {"request_id": "long", "top_n": "long", "active_year_min": "long"},
 }
+# Tables that jobs can do without, and the columns that they read from them.
+OPTIONAL = {
+    "lap_times": "race_id long, driver_id long, lap int, position int, milliseconds long",
+    "drivers": "driver_id long, driver_ref string, forename string, surname string",
+    "constructors": "constructor_id long, constructor_ref string, name string",
+}
 _INTEGRAL = r"^[+-]?[0-9]+$"
 _NUMERIC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -40,7 +48,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A CSV feed as a typed table: snake_case names, numbers parsed, text as sent."""
+    """A CSV feed as a typed table: snake_case names, numbers parsed, markers as null."""
     from pitlane.sources.csv_feed import scan_csv_raw, to_snake_case
     raw = to_snake_case(scan_csv_raw(spark, path))
     cols = []
@@ -51,8 +59,10 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             cols.append(F.when(v.rlike(_INTEGRAL), v.try_cast(kind)).alias(c))
         elif kind == "double":
             cols.append(F.when(v.rlike(_NUMERIC), v.try_cast("double")).alias(c))
-        else:
+        elif name == "results":
             cols.append(F.col(c))
+        else:
+            cols.append(null_if_marker(c).alias(c))
     return raw.select(*cols)
 
 
@@ -61,11 +71,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``<name>.parquet`` of the folder, else its ``<name>.csv`` feed."""
+    """``<name>.parquet`` of the folder, else its ``<name>.csv`` feed, else empty if optional."""
     parquet = table_path(tables_dir, name)
     csv = f"{tables_dir.rstrip('/')}/{name}.csv"
-    if not path_exists(spark, parquet) and path_exists(spark, csv):
-        return read_csv_table(spark, csv, name)
+    if not path_exists(spark, parquet):
+        if path_exists(spark, csv):
+            return read_csv_table(spark, csv, name)
+        if name in OPTIONAL:
+            return spark.createDataFrame([], OPTIONAL[name])
     return spark.read.parquet(parquet)
 
 

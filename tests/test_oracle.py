@@ -27,7 +27,8 @@ RELATIONAL = [
         "invalid_row_examples", "non_numeric_positions", "preview_rows",
         "first_distinct_values", "audit_results_feed")
 ] + [(loading, "load_race_tables"), (backtest, "driver_form_rolling"),
-     (backtest, "leaderboard_backtest")]
+     (backtest, "leaderboard_backtest"), (backtest, "team_history_all_races"),
+     (audit, "lap_time_outliers")]
 
 PREPARATION = [
     (training, n) for n in (

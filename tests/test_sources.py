@@ -83,3 +83,15 @@ def test_scoring_with_an_empty_bundle_is_uniform(spark, odd, tmp_path):
     for rows in by_request.values():
         assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
         assert len({r.prob for r in rows}) == 1
+
+
+def test_optional_tables_and_null_markers_in_names(spark, tmp_path):
+    from pitlane.functions.names import driver_display_name
+    from pitlane.sources.tables import RaceTables
+    # a made-up driver without a forename
+    (tmp_path / "drivers.csv").write_text("driverId,driverRef,forename,surname\n4,lee,\\N,Lee\n")
+    t = RaceTables(spark, str(tmp_path))
+    assert [r[0] for r in t.drivers.select(driver_display_name()).collect()] == ["Lee"]
+    assert t.lap_times.count() == 0 and t.constructors.count() == 0
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        t.results.count()
