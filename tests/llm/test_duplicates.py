@@ -83,6 +83,32 @@ def test_shared_passages_exact_and_fuzzy(spark):
     assert 80 <= exact.start <= 84 and 136 <= exact.end <= 140
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_every_unchanged_passage_of_50_words_is_found(spark, seed):
+    """Texts made up of common phrases and of one word many times over, against all pairs."""
+    rng = np.random.default_rng(seed)
+    phrases = [list(rng.choice(WORDS, 8)) for _ in range(12)] + [["the"] * 30, ["to"] * 25]
+    rows = [(i, " ".join(w for p in rng.integers(0, len(phrases), 9) for w in phrases[p]))
+            for i in range(150)]
+    rows += [(200 + i, rows[i][1][30:]) for i in range(10)]
+    held = {}
+    for i, text in rows:
+        words = text.split()
+        for j in range(len(words) - 49):
+            held.setdefault(tuple(words[j:j + 50]), set()).add(i)
+    expected = set().union(*[ids for ids in held.values() if len(ids) > 1])
+    found = passage_chains.shared_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(expected) >= 20
+    assert expected <= {i for r in found for i in (r.id, r.other)}
+
+
+def test_weak_chain_is_cut_at_its_worst_gap():
+    x, y, n = np.array([0, 90, 160]), np.array([0, 70, 140]), np.array([60, 20, 55])
+    found = passage_chains.passages(x, y, n, 50, 0.9)
+    assert sorted(found) == [(0, 60, 0, 60, 1.0), (160, 215, 140, 195, 1.0)]
+
+
 def test_chain_takes_the_best_ordered_fragments():
     x, y, n = np.array([0, 12, 14, 30]), np.array([0, 50, 14, 30]), np.array([10, 6, 12, 9])
     assert passage_chains.chain(x, y, n)[0] == [0, 2, 3]
