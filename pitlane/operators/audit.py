@@ -34,6 +34,19 @@ def map_fields(columns, hints=FIELD_HINTS) -> dict:
     return out
 
 
+def with_standard_names(raw: DataFrame, hints=FIELD_HINTS) -> DataFrame:
+    """The table with each mapped column under its usual name (``driver_id``, ``grid``, ...).
+
+    A column that already has the name stays; a field that no column maps to is null.
+    """
+    for field, mapped in map_fields(raw.columns, hints).items():
+        name = field if field in ("position", "grid") else f"{field}_id"
+        if name not in raw.columns:
+            raw = (raw.withColumnRenamed(mapped, name) if mapped
+                   else raw.withColumn(name, F.lit(None).cast("string")))
+    return raw
+
+
 def table_summary(raw: DataFrame, hints=FIELD_HINTS) -> DataFrame:
     """One row per logical field: mapped column, total rows and total columns."""
     mapping = map_fields(raw.columns, hints)
@@ -92,20 +105,18 @@ def invalid_row_examples(raw: DataFrame, n: int = 10, order_col: str = "result_i
 
     The index of a row is the number of rows before it in that order; copies
     sharing an order value sit next to each other.  Only the ``n`` shown rows
-    are ranked: their indexes come from counting the rows with a smaller
-    order value, a join against at most ``n`` keys.
+    are ranked: one aggregate over the table counts the rows before each of them.
     """
     rejected = raw.withColumn("reason", validity_reason()).filter(F.col("reason").isNotNull())
     shown = rejected.orderBy(order_col).limit(n)
-    keys = shown.select(F.col(order_col).alias("_key")).distinct()
-    before = (raw.select(order_col)
-              .join(F.broadcast(keys), F.col(order_col) < F.col("_key"))  # at most n keys
-              .groupBy("_key").agg(F.count(F.lit(1)).alias("_before")))
+    keys = shown.agg(F.sort_array(F.collect_set(order_col))).scalar()   # at most n keys
+    key = F.col(order_col)
+    before = raw.select(order_col, keys.alias("_keys")).agg(F.array(*[
+        F.count_if(key.isNull() | (key < F.get("_keys", F.lit(i)))) for i in range(n)])).scalar()
     w = Window.partitionBy(order_col).orderBy(order_col)
-    return (shown.join(before, F.col(order_col) == F.col("_key"), "left")
-            .withColumn("index", (F.coalesce("_before", F.lit(0))
-                                  + F.row_number().over(w) - 1).cast("long"))
-            .drop("_key", "_before"))
+    at = (F.array_position(keys, key) - 1).cast("int")
+    return shown.withColumn("index", (F.coalesce(F.get(before, at), F.lit(0))
+                                      + F.row_number().over(w) - 1).cast("long"))
 
 
 def non_numeric_values(raw: DataFrame, col: str = "position",

@@ -73,24 +73,21 @@ def resolve_requests(requests: DataFrame, races: DataFrame) -> DataFrame:
     gives ``latest``, the highest race id in ``races``.
     """
     names = race_names(races)
-    req = requests.select("request_id", normalized_query("query").alias("q"))
-    words = req.filter(F.length("q") > 0).select(
-        "request_id", F.posexplode(F.split("q", r"\s+")).alias("pos", "text"))
-    probes = (req.filter(F.length("q") > 0)
-              .select("request_id", F.lit(1).alias("rank"), F.col("q").alias("text"))
-              .unionByName(words.select("request_id", (F.col("pos") + 2).alias("rank"), "text")))
-    exact = (req.filter(F.length("q") > 0)
-             .join(names, F.col("q") == F.col("lname"))
-             .select("request_id", F.lit(0).alias("rank"), "race_id"))
+    asked = requests.select("request_id", normalized_query("query").alias("q"))
+    texts = asked.select("q").filter(F.length("q") > 0).distinct()   # each text is looked up once
+    words = texts.select("q", F.posexplode(F.split("q", r"\s+")).alias("pos", "text"))
+    probes = (texts.select("q", F.lit(1).alias("rank"), F.col("q").alias("text"))
+              .unionByName(words.select("q", (F.col("pos") + 2).alias("rank"), "text")))
+    exact = texts.join(names, F.col("q") == F.col("lname")).select(
+        "q", F.lit(0).alias("rank"), "race_id")
     contained = probes.join(containing_names(probes, names), "text").select(
-        "request_id", "rank", "race_id")
-    hits = exact.unionByName(contained)
-    best = hits.groupBy("request_id").agg(F.min_by("race_id", "rank").alias("race_id"),
-                                          F.min("rank").alias("rank"))
+        "q", "rank", "race_id")
+    best = exact.unionByName(contained).groupBy("q").agg(
+        F.min_by("race_id", "rank").alias("race_id"), F.min("rank").alias("rank"))
     latest = races.agg(F.max("race_id")).scalar()  # scalar subquery: the latest race id
     tier = (F.when(F.col("rank") == 0, "exact").when(F.col("rank") == 1, "substring")
             .when(F.col("rank") >= 2, "token").otherwise("latest"))
-    return (requests.select("request_id").join(best, "request_id", "left")
+    return (asked.join(best, "q", "left")
             .select("request_id",
                     F.coalesce(F.col("race_id"), latest).alias("race_id"),
                     tier.alias("match_tier")))

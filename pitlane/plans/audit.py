@@ -13,6 +13,11 @@ from pitlane.sources.tables import RaceTables
 MAPPED_COLUMNS = ("race_id", "driver_id", "constructor_id", "position", "grid")
 
 
+def _named_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results feed with its race, driver, team, position and grid columns found by header."""
+    return A.with_standard_names(RaceTables(spark, tables_dir).results)
+
+
 def results_table_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column counts, and the column each logical field maps to."""
     return A.table_summary(RaceTables(spark, tables_dir).results)
@@ -46,7 +51,7 @@ COLUMN_FILL_PROFILE_SQL = " UNION ALL ".join(
 
 def row_validity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per first validity failure, all statuses present."""
-    return A.row_validity_summary(RaceTables(spark, tables_dir).results)
+    return A.row_validity_summary(_named_results(spark, tables_dir))
 
 
 _STATUS_SQL = ("CASE WHEN driver_id IS NULL THEN 'no_driver' WHEN constructor_id IS NULL "
@@ -59,8 +64,7 @@ LEFT JOIN (SELECT {_STATUS_SQL} AS s FROM results) r ON r.s = s.status GROUP BY
 
 def invalid_row_examples(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first rejected raw rows with reason and 0-based row index."""
-    raw = RaceTables(spark, tables_dir).results
-    return A.invalid_row_examples(raw, n).select(
+    return A.invalid_row_examples(_named_results(spark, tables_dir), n).select(
         "index", "reason", "result_id", "race_id", "driver_id", "constructor_id", "grid",
         "position")
 
@@ -74,7 +78,7 @@ FROM o WHERE reason <> 'ok' ORDER BY index LIMIT 10"""
 
 def non_numeric_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw position values that are not whole integers, with counts."""
-    return A.non_numeric_values(RaceTables(spark, tables_dir).results, "position")
+    return A.non_numeric_values(_named_results(spark, tables_dir), "position")
 
 
 NON_NUMERIC_POSITIONS_SQL = r"""
@@ -93,7 +97,7 @@ PREVIEW_ROWS_SQL = "SELECT * FROM results ORDER BY result_id LIMIT 10"
 
 def first_distinct_values(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """First distinct values of each mapped column in order of appearance."""
-    return A.first_distinct_values(RaceTables(spark, tables_dir).results, MAPPED_COLUMNS, n)
+    return A.first_distinct_values(_named_results(spark, tables_dir), MAPPED_COLUMNS, n)
 
 
 FIRST_DISTINCT_VALUES_SQL = " UNION ALL ".join(f"""
@@ -113,15 +117,15 @@ def audit_results_feed(spark: SparkSession, tables_dir: str, report_dir: str | N
     """
     raw = RaceTables(spark, tables_dir).results
     out = report_dir or run_dir(spark, "audit")
-    summary = audit_summary(raw)
+    named = A.with_standard_names(raw)
     parts = {
-        "summary": summary,
+        "summary": audit_summary(named),
         "field_map": A.table_summary(raw),
         "fill_profile": A.column_fill_profile(raw),
-        "invalid_examples": A.invalid_row_examples(raw, n_examples),
-        "non_numeric_values": A.first_non_numeric(raw, "position", n_values),
+        "invalid_examples": A.invalid_row_examples(named, n_examples),
+        "non_numeric_values": A.first_non_numeric(named, "position", n_values),
         "preview": A.preview_rows(raw, n_examples),
-        "first_values": A.first_distinct_values(raw, MAPPED_COLUMNS, n_values),
+        "first_values": A.first_distinct_values(named, MAPPED_COLUMNS, n_values),
     }
     for name, df in parts.items():
         df.write.parquet(f"{out}/{name}")

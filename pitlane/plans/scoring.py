@@ -85,11 +85,14 @@ SELECT t.request_id, t.race_id, f.driver_id, t.borrowed FROM t JOIN f
 
 
 def _request_history(t: RaceTables, settings: Settings) -> DataFrame:
-    targets = (_entrants(t)
+    """History of every request's entrants, worked out once per distinct race."""
+    resolved = resolve_requests(t.race_requests, t.races).select("request_id", "race_id")
+    targets = (L.race_entrants(resolved.select("race_id").distinct(), t.results)
                .join(race_dates(t.races).withColumnRenamed("race_date", "target_date"),
                      "race_id", "left"))
-    return history_for_targets(t.races, t.results, targets, settings.missing_finish,
-                               settings.fallback_lap_sec, settings.missing_grid)
+    history = history_for_targets(t.races, t.results, targets, settings.missing_finish,
+                                  settings.fallback_lap_sec, settings.missing_grid)
+    return resolved.join(history, "race_id")
 
 
 def driver_history_for_requests(spark: SparkSession, tables_dir: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +161,7 @@ UNION ALL SELECT 'features', 'labels', (SELECT count(DISTINCT label_winner) FROM
 
 
 class Prepared:
-    """Every prepared input of model fitting, each stage written once.
+    """Every prepared input of model fitting, each stage written once, when first used.
 
     Stages (training table, vocabularies, encoded rows, scaler, standardized
     rows and the split) are written as Parquet under one run folder and read
@@ -170,29 +171,64 @@ class Prepared:
 
     def __init__(self, spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS,
                  base: str | None = None):
-        self.settings = settings
+        self.spark, self.tables_dir, self.settings = spark, tables_dir, settings
         self.base = base or run_dir(spark, "prepared")
-        b = self.base
-
-        def stage(name: str, df: DataFrame) -> DataFrame:
-            df.write.parquet(f"{b}/{name}")
-            return spark.read.parquet(f"{b}/{name}")
-
-        self.training = write_training_table(spark, tables_dir, settings, f"{b}/training_table")
-        self.kept = T.drop_rare(self.training, "label_winner", settings.min_rows_per_label)
-        self.vocab = stage("vocab", T.label_vocabularies(self.training, self.kept))
-        self.encoded = stage("encoded", T.encode_features(self.kept, self.vocab))
-        self.stats = stage("scaler", T.scaler_stats(self.encoded))
-        self.standardized = stage("standardized", T.standardize(self.encoded, self.stats))
-        self.split = stage("split", T.stratified_split(
-            self.standardized, "label", settings.test_fraction, settings.seed).select(
+
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self.base}/{name}")
+        return self.spark.read.parquet(f"{self.base}/{name}")
+
+    @cached_property
+    def training(self) -> DataFrame:
+        return write_training_table(self.spark, self.tables_dir, self.settings,
+                                    f"{self.base}/training_table")
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return T.drop_rare(self.training, "label_winner", self.settings.min_rows_per_label)
+
+    @cached_property
+    def vocab(self) -> DataFrame:
+        return self._stage("vocab", T.label_vocabularies(self.training, self.kept))
+
+    @cached_property
+    def encoded(self) -> DataFrame:
+        return self._stage("encoded", T.encode_features(self.kept, self.vocab))
+
+    @cached_property
+    def stats(self) -> DataFrame:
+        return self._stage("scaler", T.scaler_stats(self.encoded))
+
+    @cached_property
+    def standardized(self) -> DataFrame:
+        return self._stage("standardized", T.standardize(self.encoded, self.stats))
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return self._stage("split", T.stratified_split(
+            self.standardized, "label", self.settings.test_fraction, self.settings.seed).select(
             "result_id", "label", *T.FEATURES, "is_test"))
-        self.train = self.split.filter(~F.col("is_test"))
-        self.test = self.split.filter(F.col("is_test"))
-        sizes = {r["vocab"]: r["count"] for r in self.vocab.groupBy("vocab").count().collect()}
-        self.n_classes = sizes.get("winner", 0)
-        # trees need a bin for each team and circuit code to tell them apart
-        self.tree_bins = max(64, sizes.get("team", 0), sizes.get("circuit", 0))
+
+    @property
+    def train(self) -> DataFrame:
+        return self.split.filter(~F.col("is_test"))
+
+    @property
+    def test(self) -> DataFrame:
+        return self.split.filter(F.col("is_test"))
+
+    @cached_property
+    def _sizes(self) -> dict[str, int]:
+        return {r["vocab"]: r["count"] for r in self.vocab.groupBy("vocab").count().collect()}
+
+    @property
+    def n_classes(self) -> int:
+        return self._sizes.get("winner", 0)
+
+    @property
+    def tree_bins(self) -> int:
+        """A bin for each team and circuit code, so that trees can tell them apart."""
+        return max(64, self._sizes.get("team", 0), self._sizes.get("circuit", 0))
 
 
 def _prepared(spark, tables_dir, settings) -> Prepared:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions.text import null_if_marker, strip_ws
+from pitlane.sources.csv_feed import scan_csv_raw, to_snake_case, trim_headers
 
 TABLE_NAMES = ("races", "results", "lap_times", "drivers", "constructors", "race_requests")
 
@@ -49,8 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A CSV feed as a typed table: snake_case names, numbers parsed, markers as null."""
-    from pitlane.sources.csv_feed import scan_csv_raw, to_snake_case
-    raw = to_snake_case(scan_csv_raw(spark, path))
+    return typed_feed(scan_csv_raw(spark, path), name)
+
+
+def typed_feed(text: DataFrame, name: str) -> DataFrame:
+    """The rows of a CSV feed, read as text, with the names and types of table ``name``."""
+    raw = to_snake_case(text)
     cols = []
     for c in raw.columns:
         kind = CSV_TYPES.get(name, {}).get(c)
@@ -82,6 +87,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(parquet)
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int = 1) -> DataFrame:
+    """The table as a stream: its Parquet files, else its CSV feed."""
+    # File streams take a folder or a pattern; this pattern fits only the table's own name.
+    exact = f"{tables_dir.rstrip('/')}/{name[:-1]}[{name[-1]}]"
+    files = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    parquet, csv = table_path(tables_dir, name), f"{tables_dir.rstrip('/')}/{name}.csv"
+    if path_exists(spark, parquet) or not path_exists(spark, csv):
+        return files.schema(spark.read.parquet(parquet).schema).parquet(f"{exact}.parquet")
+    header = spark.read.option("header", True).csv(csv).schema
+    text = files.schema(header).option("header", True).option("escape", '"').csv(f"{exact}.csv")
+    return typed_feed(trim_headers(text).na.fill(""), name)
+
+
 class RaceTables:
     """Lazily read race tables of one folder; each attribute is a DataFrame."""
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.session import run_dir
+from pitlane.sources.tables import stream_table
 from pitlane.streaming.tables import read_merged, write_batch
 
 
@@ -22,6 +23,12 @@ def start_lap_means(spark: SparkSession, source: str, table_dir: str, checkpoint
     laps = (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source))
+    return keep_lap_means(laps, table_dir, checkpoint_dir, available_now)
+
+
+def keep_lap_means(laps: DataFrame, table_dir: str, checkpoint_dir: str,
+                   available_now: bool = True):
+    """Start writing each driver's lap count and sum to the keyed table."""
     means = (laps.filter(F.col("milliseconds").isNotNull()).dropDuplicates()
              .groupBy("driver_id")
              .agg(F.count(F.lit(1)).alias("laps"), F.sum("milliseconds").alias("sum_ms")))
@@ -47,8 +54,6 @@ def driver_mean_lap_stream(spark: SparkSession, tables_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """Run the lap stream over ``tables_dir``'s lap table; return the per-driver means."""
     work = work_dir or run_dir(spark, "lap-means")
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/lap_times.parquet").schema
-    query = start_lap_means(spark, f"{tables_dir.rstrip('/')}/lap_times*.parquet",
-                            f"{work}/table", f"{work}/checkpoint", schema)
-    query.awaitTermination()
+    laps = stream_table(spark, tables_dir, "lap_times")
+    keep_lap_means(laps, f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return read_lap_means(spark, f"{work}/table")

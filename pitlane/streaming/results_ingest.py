@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.session import run_dir
+from pitlane.sources.tables import stream_table
 from pitlane.streaming.tables import read_merged, write_batch
 
 
@@ -22,7 +23,11 @@ def start_results_ingest(spark: SparkSession, source: str, table_dir: str,
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source))
+    return ingest(stream, table_dir, checkpoint_dir, available_now)
 
+
+def ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Start writing a stream of results to the keyed table."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # copies inside one batch collapse to the row loaded last
         latest = (batch.groupBy("result_id")
@@ -44,8 +49,6 @@ def results_ingest_stream(spark: SparkSession, tables_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """Ingest the results table of ``tables_dir`` as a stream; return the keyed table."""
     work = work_dir or run_dir(spark, "results-ingest")
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/results.parquet").schema
-    query = start_results_ingest(spark, f"{tables_dir.rstrip('/')}/results*.parquet",
-                                 f"{work}/table", f"{work}/checkpoint", schema)
-    query.awaitTermination()
-    return read_results_table(spark, f"{work}/table", schema)
+    results = stream_table(spark, tables_dir, "results")
+    ingest(results, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    return read_results_table(spark, f"{work}/table", results.schema)

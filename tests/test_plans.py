@@ -9,7 +9,7 @@ JOBS = [
     (results, "latest_constructor_all"), (scoring, "resolve_race_requests"),
     (scoring, "race_entrants"), (scoring, "score_leaderboards_uniform"),
     (scoring, "driver_history_all_races"), (scoring, "leaderboards_all_races"),
-    (audit, "audit_summary_job"), (training, "prior_only_training_table"),
+    (audit, "audit_summary_job"), (audit, "invalid_row_examples"), (training, "prior_only_training_table"),
     (training, "training_stage_counts"),
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",

@@ -95,3 +95,22 @@ def test_optional_tables_and_null_markers_in_names(spark, tmp_path):
     assert t.lap_times.count() == 0 and t.constructors.count() == 0
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         t.results.count()
+
+
+def test_audit_finds_columns_by_header(spark, tmp_path):
+    from pitlane.plans import audit
+    (tmp_path / "results.csv").write_text(
+        "resultId,raceid,driverid,constructorid,pos\n5,1,7,3,1\n6,1,8,3,R\n7,1,9,3,2\n")
+    counts = {r.status: r.rows for r in audit.row_validity_summary(spark, str(tmp_path)).collect()}
+    assert counts == {"ok": 3, "no_driver": 0, "no_constructor": 0, "no_race": 0}
+    [odd] = audit.non_numeric_positions(spark, str(tmp_path)).collect()
+    assert (odd.value, odd.rows, odd.first_result_id) == ("R", 1, 6)
+
+
+def test_invalid_examples_count_the_rows_before_them(spark):
+    from pitlane.operators.audit import invalid_row_examples
+    rows = [(3, None, 1, 1), (1, 5, 1, 1), (3, None, 1, 1), (9, 5, None, 1), (4, 5, 1, 1)]
+    raw = spark.createDataFrame(rows, "result_id long, driver_id long, constructor_id long, race_id long")
+    found = sorted((r["index"], r.reason) for r in invalid_row_examples(raw).collect())
+    assert found == [(1, "no_driver"), (2, "no_driver"), (4, "no_constructor")]
+    assert invalid_row_examples(raw.limit(0)).count() == 0

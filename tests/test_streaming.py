@@ -69,3 +69,19 @@ def test_older_row_in_a_later_batch_does_not_win(spark, tmp_path):
     write_batch(spark.createDataFrame([(1, 18, 100), (2, 10, 300)], schema), 1, table)
     merged = read_merged(spark, table, "result_id", "loaded_at", schema)
     assert sorted((r.result_id, r.points) for r in merged.collect()) == [(1, 25), (2, 10)]
+
+
+def test_streams_read_csv_feeds(spark, tmp_path):
+    from pitlane.streaming.lap_means import driver_mean_lap_stream
+    from pitlane.streaming.results_ingest import results_ingest_stream
+    (tmp_path / "results.csv").write_text(
+        "resultId,raceId,driverId,position,loaded_at\n1,10,7,2,2020-01-01\n"
+        "1,10,7,1,2020-01-02\n2,10,\\N,\\N,2020-01-01\n")
+    (tmp_path / "results_typed.csv").write_text("resultId\n99\n")
+    (tmp_path / "lap_times.csv").write_text(
+        "raceId,driverId,lap,milliseconds\n10,7,1,90000\n10,7,1,90000\n10,7,2,92000\n")
+    rows = results_ingest_stream(spark, str(tmp_path), str(tmp_path / "a")).collect()
+    assert sorted((r.result_id, r.driver_id, r.position) for r in rows) == [
+        (1, 7, "1"), (2, None, "\\N")]
+    [lap] = driver_mean_lap_stream(spark, str(tmp_path), str(tmp_path / "b")).collect()
+    assert (lap.driver_id, lap.laps, lap.mean_lap_ms) == (7, 2, 91000.0)
