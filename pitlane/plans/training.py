@@ -11,7 +11,7 @@ from pitlane.config import DEFAULTS, Settings
 from pitlane.operators import entries as E
 from pitlane.operators import training as T
 from pitlane.plans.results import DATE_SQL, ENTRIES_SQL, VALID_ENTRIES_SQL
-from pitlane.session import run_dir
+from pitlane.session import run_dir, staged
 from pitlane.sources.tables import RaceTables
 
 
@@ -123,26 +123,22 @@ def training_stage_counts(spark: SparkSession, tables_dir: str,
     entries = E.recent_entries(t.races, t.results, settings.cutoff_year)
     valid = E.valid_races(t.races, t.results, settings.cutoff_year,
                           settings.min_drivers_per_race)
-    rows = T.labelled_rows(t.races, t.results, t.lap_times, settings)
+    # written once, since the later stages read these rows several times
+    rows = staged(T.labelled_rows(t.races, t.results, t.lap_times, settings), "labelled")
     kept = T.drop_rare(rows, "driver_id", settings.min_rows_per_driver)
     feats = T.drop_rare(kept, "label_winner", settings.min_rows_per_label)
 
-    def one(df, stage, metric, agg):
-        return df.agg(agg.cast("long").alias("value")).select(
-            F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), "value")
-
-    n = F.count(F.lit(1))
-    parts = [one(recent, "recent_races", "rows", n), one(entries, "recent_entries", "rows", n),
-             one(valid, "valid_races", "rows", n), one(rows, "training", "rows", n),
-             one(rows, "training", "drivers", F.count_distinct("driver_id")),
-             one(kept, "training_kept", "rows", n),
-             one(kept, "training_kept", "drivers", F.count_distinct("driver_id")),
-             one(feats, "features", "rows", n),
-             one(feats, "features", "labels", F.count_distinct("label_winner"))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def counts(df: DataFrame, stage: str, **distinct: str) -> DataFrame:
+        totals = df.agg(F.count(F.lit(1)).alias("rows"),
+                        *[F.count_distinct(c).alias(name) for name, c in distinct.items()])
+        return totals.unpivot([], ["rows", *distinct], "metric", "value").select(
+            F.lit(stage).alias("stage"), "metric", "value")
+
+    return (counts(recent, "recent_races").unionByName(counts(entries, "recent_entries"))
+            .unionByName(counts(valid, "valid_races"))
+            .unionByName(counts(rows, "training", drivers="driver_id"))
+            .unionByName(counts(kept, "training_kept", drivers="driver_id"))
+            .unionByName(counts(feats, "features", labels="label_winner")))
 
 
 TRAINING_STAGE_COUNTS_SQL = f"""
