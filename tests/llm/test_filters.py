@@ -115,10 +115,21 @@ def test_url_rules_and_model(spark):
 def test_url_model_tells_spellings_apart(spark):
     rows = [(f"shop{i}.example/win-casino-{i}", "block") for i in range(40)]
     rows += [(f"news{i}.example/article/{i}", "allow") for i in range(40)]
-    known = spark.createDataFrame(rows, "u string, v string")
-    model = url_filter.fit_urls(known, "u", "v")
-    held = spark.createDataFrame([("shop77.example/win-casino-5",), ("news88.example/article/91",)],
-                                 "u string")
-    ratios = [r[0] for r in held.select(url_filter._ratio_of(F.col("u"), model.counts)).collect()]
-    assert ratios[0] > model.limit > ratios[1]
-    assert url_filter.fit_urls(known.filter("v = 'allow'"), "u", "v") is None
+    rows += [("shop77.example/win-casino-5", None), ("news88.example/article/91", None)]
+    urls = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i long, u string, v string")
+    scores, limit = url_filter.score_urls(urls, "i", "u", "v")
+    ratios = {r.row: r.ratio for r in scores.collect()}
+    assert ratios[80] > limit > ratios[81]
+    assert url_filter.score_urls(urls.filter("v = 'allow'"), "i", "u", "v") is None
+
+
+def test_url_model_grows_with_the_urls(spark):
+    # Made-up sites: many spellings, of which only the language tells the verdict.
+    rng = np.random.default_rng(5)
+    names = ["".join(chr(97 + c) for c in rng.integers(0, 26, 12)) for _ in range(40000)]
+    rows = [(i, f"{n}.example/{'de' if i % 2 else 'fr'}/{rng.integers(1 << 20)}",
+             None if i < 2000 else "block" if i % 2 else "allow") for i, n in enumerate(names)]
+    urls = spark.createDataFrame(rows, "i long, u string, v string")
+    scores, limit = url_filter.score_urls(urls, "i", "u", "v")
+    right = [(r.ratio > limit) == (r.row % 2 == 1) for r in scores.filter("row < 2000").collect()]
+    assert len(right) == 2000 and np.mean(right) > 0.95
