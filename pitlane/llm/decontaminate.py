@@ -167,11 +167,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                       text: str = "text", **options) -> DataFrame:
-    """The documents that hold no benchmark item, columns unchanged; ``key`` is never null."""
-    found = free_name(docs, "found")
-    hits = benchmark_matches(docs, benchmark, key, text, **options).select(
+    """The documents that hold no benchmark item, columns unchanged.
+
+    Documents are told apart by their text, so ``key`` may be null or repeated.
+    """
+    content, found = free_name(docs, "content"), free_name(docs, "found")
+    marked = docs.withColumn(content, F.xxhash64(text))
+    hits = benchmark_matches(marked, benchmark, content, text, **options).select(
         F.col("key").alias(found)).distinct()
-    return docs.join(hits, docs[key] == F.col(found), "left_anti")
+    return marked.join(hits, F.col(content) == F.col(found), "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,16 +65,26 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0,
     return ranked.select("source", "source_size", "target", rate.alias("rate"))
 
 
-def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-             *, share: float = 1.5, most: float = 2.0,
-             weights: tuple[float, ...] = WEIGHTS, seed: int = 11,
-             draws: int = 24) -> DataFrame:
-    """Number of copies of every document: key, size, source_size, target, copies.
+def _own(key: str, text: str) -> Column:
+    """What tells apart documents without a key, so that they do not all get one draw."""
+    return F.when(F.col(key).isNull(), F.xxhash64(text))
+
+
+def _copies(key: Column | str, own: Column | str, rate: Column, seed: Column) -> Column:
+    extra = unit_hash(key, own, seed=seed) < rate - F.floor(rate)
+    return F.floor(rate) + extra.cast("long")
 
-    Rows with equal keys get equal draws.  The texts are read once; later steps use the
-    staged word counts.
+
+def _sizes_and_rates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                     source: str = "source", *, share: float = 1.5, most: float = 2.0,
+                     weights: tuple[float, ...] = WEIGHTS, seed: int = 11,
+                     draws: int = 24) -> tuple[DataFrame, DataFrame]:
+    """Word count of every document, and one row per source: size, target, rate and hash seed.
+
+    The texts are read once; later steps use the staged word counts.
     """
-    sized = staged(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
+    sized = staged(docs.select(F.col(key).alias("key"), _own(key, text).alias("own"),
+                               F.col(source).alias("source"),
                                word_count(F.col(text)).alias("size")), "document-sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              share, most, weights)
@@ -83,27 +93,41 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
         "d.*", "source_size", "target", "rate", (F.col("rate") - F.floor("rate")).alias("part"))
     # Words that each of several draws would add; the source takes the draw nearest its target.
     added = joined.groupBy("source").agg(
+        *[F.max(c).alias(c) for c in ("source_size", "target", "rate")],
         F.max(F.col("part") * F.col("source_size")).alias("wanted"),
-        *[F.sum(F.when(unit_hash("key", seed=seed + i) < F.col("part"), F.col("size"))
+        *[F.sum(F.when(unit_hash("key", "own", seed=seed + i) < F.col("part"), F.col("size"))
                 .otherwise(0)).alias(f"draw{i}") for i in range(draws)])
-    chosen = added.select("source", F.array_min(F.array(
+    return sized, staged(added.select("source", "source_size", "target", "rate", F.array_min(F.array(
         *[F.struct(F.abs(F.col(f"draw{i}") - F.col("wanted")), F.lit(seed + i).alias("seed"))
-          for i in range(draws)]))["seed"].alias("seed"))
-    drawn = joined.alias("d").join(
-        chosen.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
-    extra = unit_hash("key", seed=F.col("seed")) < F.col("part")
-    return drawn.select(F.col("key").alias(key), "size", "source_size", "target",
-                        (F.floor("rate") + extra.cast("long")).alias("copies"))
+          for i in range(draws)]))["seed"].alias("seed")), "source-rates")
+
+
+def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+             **options) -> DataFrame:
+    """Number of copies of every document: key, size, source_size, target, copies.
+
+    Rows with equal keys get equal draws; rows without a key are drawn by their text.
+    """
+    sized, rates = _sizes_and_rates(docs, key, text, source, **options)
+    return sized.alias("d").join(
+        rates.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source"))).select(
+        F.col("key").alias(key), "size", "source_size", "target",
+        _copies("key", "own", F.col("rate"), F.col("seed")).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 source: str = "source", **options) -> DataFrame:
-    """The mixed rows themselves, columns unchanged; ``key`` must be unique."""
-    count = free_name(docs, "copies")
-    plan = plan_mix(docs, key, text, source, **options).select(
-        F.col(key), F.col("copies").alias(count)).filter(F.col(count) > 0)
-    copies = F.explode(F.sequence(F.lit(1), F.col(count).cast("int")))
-    return docs.join(plan, key).withColumn(count, copies).select(*docs.columns)
+    """The mixed rows themselves, columns unchanged.
+
+    Each row's copies follow from the row and its source's rate, so rows need no unique key.
+    """
+    plan, count = free_name(docs, "plan"), free_name(docs, "copies")
+    rates = _sizes_and_rates(docs, key, text, source, **options)[1].select(
+        F.struct("*").alias(plan))
+    copies = _copies(key, _own(key, text), F.col(plan)["rate"], F.col(plan)["seed"])
+    return docs.join(rates, docs[source].eqNullSafe(F.col(plan)["source"])).withColumn(
+        count, copies.cast("int")).filter(F.col(count) > 0).withColumn(
+        count, F.explode(F.sequence(F.lit(1), F.col(count)))).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -243,12 +243,35 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
         "id", "n", F.coalesce("component", "id").alias("component"))
 
 
+def _with_row_ids(docs: DataFrame, key: str, row: str) -> DataFrame:
+    """``docs`` with a unique number ``row``, without rows that repeat another in every column.
+
+    The number is the key; where that is null or repeated, it is a hash of the whole row,
+    above any usual key.
+    """
+    again = free_name(docs, "again")
+    repeated = staged(docs.groupBy(F.col(key).alias(again)).agg(F.count(F.lit(1)).alias("_rows")).filter(
+        (F.col("_rows") > 1) | F.col(again).isNull()).select(again), "repeated-keys")
+    by_key = F.col(key).cast("long")
+    if repeated.isEmpty():
+        return docs.withColumn(row, by_key)
+    same = docs[key].eqNullSafe(F.col(again))
+    content = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    others = docs.join(repeated, same, "left_semi").withColumn(
+        row, F.shiftrightunsigned(content, 2).bitwiseOR(F.lit(1 << 62))).dropDuplicates([row])
+    return docs.join(repeated, same, "left_anti").withColumn(row, by_key).unionByName(others)
+
+
 def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each group of similar texts, the one with the smallest key."""
-    gone = free_name(docs, "gone")
-    dropped = similar_groups(docs, key, text).filter("component <> id").select(
+    """One row of each group of similar texts, the one with the smallest key.
+
+    Of equal rows one stays; different texts stay even if their keys are null or equal.
+    """
+    row, gone, columns = free_name(docs, "row"), free_name(docs, "gone"), docs.columns
+    docs = _with_row_ids(docs, key, row)
+    dropped = similar_groups(docs, row, text).filter("component <> id").select(
         F.col("id").alias(gone))
-    return docs.join(dropped, docs[key] == F.col(gone), "left_anti")
+    return docs.join(dropped, F.col(row) == F.col(gone), "left_anti").select(*columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

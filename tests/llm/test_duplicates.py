@@ -1,5 +1,7 @@
 """Similarity join, shared passages, decontamination and page text against plain versions."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -58,6 +60,22 @@ def test_drop_similar_keeps_one_of_each_group(spark):
     assert shingle_join.drop_similar(docs.limit(0)).count() == 0
 
 
+def test_documents_without_or_with_equal_keys(spark):
+    text = ["one two three four five six", "red green blue black white grey", "a b c d e f g", None]
+    rows = [(1, text[0]), (None, text[0]), (None, text[1]), (None, text[2]), (5, text[3]), (5, text[3]),
+            (6, "k l m n o p"), (6, "q r s t u v")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = shingle_join.drop_similar(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[i] for i in (0, 2, 3, 4, 6, 7)])
+    # The benchmark item is made up for this test.
+    item = " ".join(f"item{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, item), (None, text[1]), (3, item), (3, text[2])],
+                                 "doc_id long, text string")
+    clean = decontaminate.drop_contaminated(
+        docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {tuple(r) for r in clean.collect()} == {(None, text[1]), (3, text[2])}
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20, 30)] + [(50, i) for i in range(51, 60)] + [(7, 7)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())

@@ -3,6 +3,7 @@
 import os
 import uuid
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -52,6 +53,14 @@ def test_mix_repeats_rows(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_rows_without_or_with_equal_keys(spark):
+    rows = [(None, f"w{i} w w", "a") for i in range(200)] + [(7, "x y z", "b")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = Counter(r.source for r in mixing.mix_sources(docs, share=0.75, weights=(1.0,)).collect())
+    assert copies["b"] == 4                         # at most twice each of the two rows
+    assert copies["a"] == pytest.approx(147, abs=5)
+
+
 def test_token_files_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
