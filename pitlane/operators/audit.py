@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
-from pitlane.functions.text import is_blank, is_whole_int_text
+from pitlane.functions.text import first_int, is_blank, is_whole_int_text
 
 # Header hints per logical field, tried in order; the first column whose name
 # contains the hint (ignoring case) maps the field.
@@ -37,14 +37,31 @@ def map_fields(columns, hints=FIELD_HINTS) -> dict:
 def with_standard_names(raw: DataFrame, hints=FIELD_HINTS) -> DataFrame:
     """The table with each mapped column under its usual name (``driver_id``, ``grid``, ...).
 
-    A column that already has the name stays; a field that no column maps to is null.
+    The mapping decides, even where another column has the usual name already.  A field that
+    no column maps to is null.
     """
-    for field, mapped in map_fields(raw.columns, hints).items():
-        name = field if field in ("position", "grid") else f"{field}_id"
-        if name not in raw.columns:
-            raw = (raw.withColumnRenamed(mapped, name) if mapped
-                   else raw.withColumn(name, F.lit(None).cast("string")))
-    return raw
+    mapped = map_fields(raw.columns, hints)
+    return raw.withColumns({
+        field if field in ("position", "grid") else f"{field}_id":
+        F.col(f"`{column}`") if column else F.lit(None).cast("string")
+        for field, column in mapped.items()})
+
+
+def feed_summary(raw: DataFrame, hints=FIELD_HINTS) -> DataFrame:
+    """One row for a feed of text cells under any headers: its mapped columns and row counts.
+
+    An id counts as present if its text holds an integer (``D12`` holds 12).  Counts of rows
+    are by first failing check; ``non_numeric_positions`` is null without a position column.
+    """
+    mapped = map_fields(raw.columns, hints)
+    named = with_standard_names(raw, hints)
+    named = named.withColumns({c: first_int(c) for c in ("race_id", "driver_id", "constructor_id")})
+    status = F.coalesce(validity_reason(), F.lit("ok"))
+    odd = F.count_if(~is_whole_int_text("position")) if mapped["position"] else F.lit(None).cast("long")
+    return named.agg(
+        *[F.lit(mapped[f]).cast("string").alias(f"{f}_column") for f in mapped],
+        F.count(F.lit(1)).alias("total_rows"),
+        *[F.count_if(status == s).alias(s) for s in STATUSES], odd.alias("non_numeric_positions"))
 
 
 def table_summary(raw: DataFrame, hints=FIELD_HINTS) -> DataFrame:

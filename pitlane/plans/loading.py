@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.text import decimal_number, iso_date
 from pitlane.operators.entries import distinct_entries
+from pitlane.operators.leaderboard import driver_names, team_names
 from pitlane.plans.results import DATE_SQL, POS_SQL
 from pitlane.session import run_dir
 from pitlane.sources.tables import RaceTables
@@ -44,6 +45,21 @@ def load_race_tables(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "race_year", "circuit_id", "race_date")
 
 
+def loaded_entries(t: RaceTables) -> DataFrame:
+    """One row per entry of a loaded folder, with its race's year and date and display names."""
+    typed = typed_tables(t)
+    races = typed["races"].select("race_id", F.col("year").alias("race_year"), "race_date")
+    driver_id, team_id = F.col("driver_id").cast("string"), F.col("constructor_id").cast("string")
+    return (typed["results"].join(races, "race_id", "left")
+            .join(driver_names(typed["drivers"]), "driver_id", "left")
+            .join(team_names(typed["constructors"]), "constructor_id", "left")
+            .select("result_id", "race_id", "driver_id", "constructor_id",
+                    F.col("position_num").alias("position"), "race_year", "race_date",
+                    F.coalesce("driver", F.concat(F.lit("Driver "), driver_id)).alias("driver"),
+                    F.coalesce("team", F.concat(F.lit("Team "), team_id),
+                               F.lit("Unknown")).alias("team")))
+
+
 LOAD_RACE_TABLES_SQL = f"""
 SELECT DISTINCT r.result_id, r.race_id, r.driver_id, r.constructor_id, r.grid,
        {POS_SQL.replace('position', 'r.position')} AS position, r.laps, r.milliseconds,

@@ -17,6 +17,8 @@ from pitlane.functions.text import null_if_marker, strip_ws
 
 _NUMERIC = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _INTEGRAL = r"^\s*[+-]?[0-9]+\s*$"
+# How feeds are written, for batch and stream readers alike.
+CSV_FORMAT = {"header": True, "escape": '"', "multiLine": True, "inferSchema": False}
 
 
 def trim_headers(df: DataFrame) -> DataFrame:
@@ -25,9 +27,12 @@ def trim_headers(df: DataFrame) -> DataFrame:
 
 
 def scan_csv_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, empty cells as empty strings, doubled quotes unescaped."""
-    df = (spark.read.option("header", True).option("escape", '"')
-          .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+    """Every column as text, empty cells as empty strings, doubled quotes unescaped.
+
+    Quoted cells may hold line breaks, so a file is read by one task: large feeds should
+    arrive as a folder of files.
+    """
+    df = spark.read.options(**CSV_FORMAT).option("mode", "PERMISSIVE").csv(path)
     return trim_headers(df).na.fill("")
 
 
