@@ -121,6 +121,29 @@ def test_every_unchanged_passage_of_50_words_is_found(spark, seed):
     assert expected <= {i for r in found for i in (r.id, r.other)}
 
 
+@pytest.mark.parametrize("length,changes,phrases", [(60, 6, 0), (80, 13, 0), (200, 30, 0), (96, 9, 30)])
+def test_changed_passages_are_found(spark, length, changes, phrases):
+    """Made-up passages with changed words; some consist of phrases that many texts hold."""
+    rng = np.random.default_rng(length)
+    texts, others = [], []
+    for _ in range(60):
+        parts = [list(rng.choice(WORDS, 8)) for _ in range(length // 8)]
+        others += [p for p in parts for _ in range(phrases)]
+        passage = [w for p in parts for w in p]
+        copy = list(passage)
+        for at in rng.choice(len(copy), changes, replace=False):
+            copy[at] = f"new{at}"
+        texts += [" ".join([*rng.choice(WORDS, 70), *p, *rng.choice(WORDS, 40)]) for p in (passage, copy)]
+    order = rng.permutation(len(others))
+    texts += [" ".join(w for i in order[j:j + 6] for w in [*rng.choice(WORDS, 9), *others[i]])
+              for j in range(0, len(order), 6)]
+    found = {(r.other, r.id) for r in passage_chains.shared_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    found |= {(b, a) for a, b in found}
+    assert np.mean([(2 * i, 2 * i + 1) in found for i in range(60)]) >= 0.85
+    assert not any(a // 2 != b // 2 for a, b in found)
+
+
 def test_weak_chain_is_cut_at_its_worst_gap():
     x, y, n = np.array([0, 90, 160]), np.array([0, 70, 140]), np.array([60, 20, 55])
     found = passage_chains.passages(x, y, n, 50, 0.9)
