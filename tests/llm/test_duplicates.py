@@ -125,8 +125,8 @@ def test_every_unchanged_passage_of_50_words_is_found(spark, seed):
 def test_changed_passages_are_found(spark, length, changes, phrases):
     """Made-up passages with changed words; some consist of phrases that many texts hold."""
     rng = np.random.default_rng(length)
-    texts, others = [], []
-    for _ in range(60):
+    texts, others, pairs = [], [], 60 if phrases else 250
+    for _ in range(pairs):
         parts = [list(rng.choice(WORDS, 8)) for _ in range(length // 8)]
         others += [p for p in parts for _ in range(phrases)]
         passage = [w for p in parts for w in p]
@@ -140,7 +140,7 @@ def test_changed_passages_are_found(spark, length, changes, phrases):
     found = {(r.other, r.id) for r in passage_chains.shared_passages(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     found |= {(b, a) for a, b in found}
-    assert np.mean([(2 * i, 2 * i + 1) in found for i in range(60)]) >= 0.85
+    assert np.mean([(2 * i, 2 * i + 1) in found for i in range(pairs)]) >= 0.9
     assert not any(a // 2 != b // 2 for a, b in found)
 
 
