@@ -14,7 +14,8 @@ How the work is spread:
    of documents, which is the length of the inverted list.  Shingles of one document
    cannot count towards T and go no further.
 2. A document with fewer than T shared shingles has no partner.  The others keep their
-   shared shingles, sorted by list length.  Equal sets are reduced to one of them.
+   shared shingles, sorted by list length.  Of documents with equal shared shingles and equal
+   set sizes, such as letters from one form, only the first is compared with others.
 3. In every short list, each member is compared with the member that shares most of its
    set.  Only members that fail this are compared with the rest of their list, and only
    where the set sizes still allow a link.  A group of n near copies thus costs about n
@@ -225,20 +226,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     """
     sets = staged(shingle_sets(docs, key, text, words, percent), "shingle-sets")
     usable = sets.filter(F.col("shared").isNotNull())
+    # Shingles of one document alone link nothing.  Documents with equal shared shingles and equal
+    # set sizes therefore have the same links, and one of them stands for all.
     content = F.struct("n", F.size("shared"), F.xxhash64("shared"), F.xxhash64(F.lit(1), "shared"))
-    # Only rows whose whole set is shared can have an equal one.
-    alone = F.when(F.size("shared") < F.col("n"), F.col("id"))
-    classes = usable.withColumn("content", content).withColumn("alone", alone)
-    firsts = staged(classes.groupBy("content", "alone").agg(F.min("id").alias("first")), "classes")
-    members = staged(classes.select("id", "content", "alone").join(
-        firsts.withColumnRenamed("alone", "only"),
-        (F.col("only").eqNullSafe(F.col("alone"))) & (firsts["content"] == classes["content"])
-    ).select("id", "first"), "members")
+    together = F.size("shared") * 100 >= percent * (2 * F.col("n") - F.size("shared"))
+    classes = usable.select("id", content.alias("content"), together.alias("together"))
+    firsts = staged(classes.groupBy("content").agg(F.min("id").alias("first")), "classes")
+    members = staged(classes.join(firsts, "content").select("id", "first", "together"), "members")
     distinct_sets = staged(usable.join(members.filter("id = first").select("id"), "id", "left_semi"),
                            "distinct-sets")
     labels = connected_components(similar_pairs(distinct_sets, percent))
     reached = members.join(labels.withColumnRenamed("node", "first"), "first", "left").select(
-        "id", F.coalesce("component", "first").alias("component"))
+        "id", F.coalesce("component", F.when(F.col("together"), F.col("first"))).alias("component"))
     return sets.select("id", "n").join(reached, "id", "left").select(
         "id", "n", F.coalesce("component", "id").alias("component"))
 

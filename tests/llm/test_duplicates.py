@@ -50,6 +50,17 @@ def test_groups_equal_all_pairs(spark, seed):
     assert found == plain_groups(rows)
 
 
+def test_letters_from_one_form_equal_all_pairs(spark):
+    """Made-up letters: one form with own words, some close enough to link, some not."""
+    form = [f"form{i}" for i in range(60)]
+    rows = [(i, " ".join(form + [f"own{i}-{j}" for j in range(5 + i % 4 * 6)])) for i in range(90)]
+    rows += [(100, " ".join(form)), (101, " ".join(form[:58]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.id: (r.n, r.component) for r in shingle_join.similar_groups(docs).collect()}
+    expected = plain_groups(rows)
+    assert found == expected and 10 < len({g for _, g in expected.values()}) < 80
+
+
 def test_drop_similar_keeps_one_of_each_group(spark):
     rows = near_copies()
     docs = spark.createDataFrame([(i, t, i) for i, t in rows], "doc_id long, text string, gone long")
