@@ -27,6 +27,8 @@ from pitlane.llm.words import Block, blocks
 from pitlane.session import staged
 
 FEATURES = 4096
+BANDS = 13              # text lengths of 1, 2, 4 ... 4096 trigrams and more
+MOST_LANGUAGES = 10_000
 UNDETERMINED = "und"
 _ROWS = 256
 # Byte classes: letters are folded to lower case, bytes of other scripts stay, the rest is a gap.
@@ -37,7 +39,7 @@ _LETTERS[128:] = np.arange(128, 256)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids (one row each) with their languages and lowest accepted cosine."""
+    """Centroids (one row each) with their languages and lowest accepted cosines by text length."""
 
     languages: tuple[str, ...]
     centroids: np.ndarray
@@ -65,8 +67,8 @@ def vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
 
 
-def _centroids(x: np.ndarray, k: int, rounds: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means; returns centres and the low end of their members' cosines."""
+def _centroids(x: np.ndarray, k: int, rounds: int, seed: int) -> np.ndarray:
+    """Centres of spherical k-means."""
     rng = np.random.default_rng(seed)
     centres = x[rng.choice(len(x), min(k, len(x)), replace=False)]
     for _ in range(rounds):
@@ -74,23 +76,48 @@ def _centroids(x: np.ndarray, k: int, rounds: int, seed: int) -> tuple[np.ndarra
         sums = np.stack([x[best == j].sum(axis=0) if (best == j).any() else centres[j]
                          for j in range(len(centres))], dtype=np.float64)
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    scores = x @ centres.T
-    best = scores.argmax(axis=1)
-    low = np.array([np.quantile(scores[best == j, j], 0.01) if (best == j).any() else 0.0
-                    for j in range(len(centres))], dtype=np.float64)
-    return centres, low
+    return centres
+
+
+def _band(counts: np.ndarray) -> np.ndarray:
+    """Length band of rows of trigram counts; a band ends at twice the length where it begins."""
+    return np.clip(np.log2(np.maximum(counts.sum(axis=1), 1)).astype(np.int64), 0, BANDS - 1)
+
+
+def _shortened(block: Block, size: int) -> Block:
+    """The first ``size`` bytes of every row."""
+    lengths = np.diff(block.offsets)
+    place = np.arange(len(block.data)) - np.repeat(block.offsets[:-1], lengths)
+    return Block(block.first, np.concatenate([[0], np.cumsum(np.minimum(lengths, size))]),
+                 block.data[place < size])
+
+
+def _floors(texts: pa.Array, centres: np.ndarray, weights: np.ndarray, slack: float) -> np.ndarray:
+    """Lowest accepted cosine per length band, from texts of the language and their beginnings."""
+    bands, scores = [], []
+    for block in blocks(texts, max_rows=_ROWS):
+        for size in [1 << i for i in range(3, BANDS)] + [len(block.data) + 1]:
+            counts = trigram_counts(_shortened(block, size))
+            bands.append(_band(counts))
+            scores.append((vectors(counts, weights) @ centres.T).max(axis=1))
+    bands, scores = np.concatenate(bands), np.concatenate(scores)
+    low = [np.quantile(scores[bands == i], 0.03) if (bands == i).sum() >= 5 else 0.0
+           for i in range(BANDS)]
+    return slack * np.maximum.accumulate(low)           # longer texts come nearer to their centroid
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", *,
                   per_language: int = 800, clusters: int = 4, rounds: int = 8,
-                  slack: float = 0.1, seed: int = 7) -> LanguageModel:
+                  slack: float = 0.75, seed: int = 7) -> LanguageModel:
     """Learn the centroids from at most about ``per_language`` texts of each language.
 
-    ``slack`` sets the rejection distance: a centroid accepts texts whose cosine is at
-    least that share of its own members' first percentile.
+    A fifth of them is kept out of the centroids and sets the rejection distance: a text is
+    accepted if its cosine is at least ``slack`` times what nearly all such texts of the
+    language, cut to about the same length, reach.
     """
     known = docs.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    sample = staged(sample_per_class(known, lang, text, per_language, seed), "language-sample")
+    sample = staged(sample_per_class(known, lang, text, per_language, seed,
+                                     MOST_LANGUAGES), "language-sample")
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(FEATURES), 0
@@ -108,18 +135,21 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", *,
                         for i in range(FEATURES)], dtype=np.float32)
 
     def cluster(group: pa.Table) -> pa.Table:
+        texts = group.sort_by("text").column("text").combine_chunks()
+        kept_out = np.arange(len(texts)) % 5 == 4
         x = np.concatenate([vectors(trigram_counts(b), weights)
-                            for b in blocks(group.column("text"), max_rows=_ROWS)])
-        centres, low = _centroids(x, clusters, rounds, seed)
+                            for b in blocks(texts.filter(pa.array(~kept_out)), max_rows=_ROWS)])
+        centres = _centroids(x, clusters, rounds, seed)
+        low = _floors(texts.filter(pa.array(kept_out)) if kept_out.any() else texts, centres, weights, slack)
         return pa.table({"label": [group.column("label")[0].as_py()] * len(centres),
-                         "centre": list(centres.astype(np.float32)), "low": low})
+                         "centre": list(centres.astype(np.float32)), "low": [low] * len(centres)})
 
     rows = (sample.groupBy("label").applyInArrow(
-        cluster, "label string, centre array<float>, low double").collect())
+        cluster, "label string, centre array<float>, low array<double>").collect())
     rows.sort(key=lambda r: r.label)
     return LanguageModel(tuple(r.label for r in rows),
                          np.array([r.centre for r in rows], dtype=np.float32).reshape(-1, FEATURES),
-                         np.array([r.low * slack for r in rows]), weights)
+                         np.array([r.low for r in rows]).reshape(-1, BANDS), weights)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -130,12 +160,13 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def nearest(texts: pa.Array) -> pa.Array:
         lang, similarity, accepted = [], [], []
         for block in blocks(texts, max_rows=_ROWS):
-            scores = vectors(trigram_counts(block), model.weights) @ model.centroids.T
+            counts = trigram_counts(block)
+            scores = vectors(counts, model.weights) @ model.centroids.T
             best = scores.argmax(axis=1)
             top = scores[np.arange(len(best)), best].astype(np.float64)
             lang.append(languages[best])
             similarity.append(np.clip(top, 0.0, 1.0))
-            accepted.append(top >= model.floors[best])
+            accepted.append(top >= model.floors[best, _band(counts)])
         if not lang:
             lang, similarity, accepted = [languages[:0]], [np.zeros(0)], [np.zeros(0, dtype=bool)]
         return pa.StructArray.from_arrays(

@@ -41,6 +41,17 @@ def test_language_of_new_texts(spark, texts):
     assert not {r.doc_id for r in kept.collect()} & {10, 11, 12, 13}
 
 
+def test_other_languages_and_random_letters_are_rejected(spark, texts):
+    rng = np.random.default_rng(4)
+    spanish = "los niños corren hacia aquella pequeña plaza porque ya llegó mucha gente alegre"
+    noise = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz  "), n)) for n in (60, 400, 3000)]
+    clean = ["the lazy old man", "das kleine kind schläft"] + shuffled(EN, 5, 8) + shuffled(DE, 5, 8)
+    model = language_id.fit_languages(texts)
+    docs = spark.createDataFrame([(t,) for t in [*shuffled(spanish, 5, 3), *noise, *clean]], "text string")
+    accepted = [r[0].accepted for r in docs.select(language_id.language_of(F.col("text"), model)).collect()]
+    assert accepted == [False] * 8 + [True] * 12
+
+
 def test_language_without_labels(spark, texts):
     model = language_id.fit_languages(texts.filter("lang = 'none'"))
     row = texts.select(language_id.language_of(F.col("text"), model).alias("l")).first().l
