@@ -17,6 +17,7 @@ from pitlane.operators.entries import race_dates
 from pitlane.operators.history import history_for_targets
 from pitlane.operators.resolve import match_tier_counts, resolve_requests
 from pitlane.plans.results import DATE_SQL, ENTRIES_SQL
+from pitlane.session import staged
 from pitlane.sources.tables import RaceTables
 
 
@@ -84,12 +85,21 @@ SELECT t.request_id, t.race_id, f.driver_id, t.borrowed FROM t JOIN f
                       ELSE t.race_id END"""
 
 
+def _dated_entrants(t: RaceTables, races: DataFrame) -> DataFrame:
+    """The drivers of each race of ``races``, with the race's date as ``target_date``."""
+    return L.race_entrants(races, t.results).join(
+        race_dates(t.races).withColumnRenamed("race_date", "target_date"), "race_id", "left")
+
+
 def _request_history(t: RaceTables, settings: Settings) -> DataFrame:
-    """History of every request's entrants, worked out once per distinct race."""
-    resolved = resolve_requests(t.race_requests, t.races).select("request_id", "race_id")
-    targets = (L.race_entrants(resolved.select("race_id").distinct(), t.results)
-               .join(race_dates(t.races).withColumnRenamed("race_date", "target_date"),
-                     "race_id", "left"))
+    """History of every request's entrants, worked out once per distinct race.
+
+    The resolved requests and the drivers of their races are written once, as several later
+    steps read them.
+    """
+    resolved = staged(resolve_requests(t.race_requests, t.races).select("request_id", "race_id"),
+                      "resolved-requests")
+    targets = staged(_dated_entrants(t, resolved.select("race_id").distinct()), "entrants")
     history = history_for_targets(t.races, t.results, targets, settings.missing_finish,
                                   settings.fallback_lap_sec, settings.missing_grid)
     return resolved.join(history, "race_id")
@@ -269,10 +279,7 @@ def leaderboards_all_races(spark: SparkSession, tables_dir: str,
     """The no-model leaderboard of every race at once, from prior results only."""
     t = RaceTables(spark, tables_dir)
     targets = t.races.select("race_id", F.col("race_id").alias("target_race_id"))
-    ent = L.race_entrants(targets, t.results)
-    dated = ent.join(race_dates(t.races).withColumnRenamed("race_date", "target_date"),
-                     "race_id", "left")
-    hist = history_for_targets(t.races, t.results, dated)
+    hist = history_for_targets(t.races, t.results, staged(_dated_entrants(t, targets), "entrants"))
     kept = L.keep_active(hist.withColumn("active_year_min",
                                          F.lit(settings.active_year_min)), "race_id")
     prob = L.uniform_probability(kept, "race_id")

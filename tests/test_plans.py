@@ -1,5 +1,7 @@
 """Physical plans of the relational jobs: no pair-everything joins, no Python rows."""
 
+import re
+
 import pytest
 
 from pitlane.plans import audit, results, scoring, training
@@ -36,3 +38,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(results.valid_races(spark, sf001))
     assert "GreaterThanOrEqual(year,2015)" in plan
     assert "ReadSchema: struct<race_id:bigint,year:bigint>" in plan
+
+
+@pytest.mark.parametrize("name", ["score_leaderboards_uniform", "leaderboards_all_races"])
+def test_leaderboards_read_results_few_times(spark, sf001, name):
+    plan = _plan(getattr(scoring, name)(spark, sf001))
+    assert 1 <= len(re.findall(r"Scan parquet.*/results\.parquet", plan)) <= 4
+    assert len(re.findall(r"Scan parquet.*/races\.parquet", plan)) <= 4
