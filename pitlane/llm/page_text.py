@@ -12,8 +12,9 @@ A host with many pages is examined in groups of bounded size.  Template text is
 pages of a host, and so on most pages of each group.
 
 Defined cases: null and empty pages have no text; pages without a host form groups of
-their own; equal pages count as one page, so a repeated article is not taken for template
-text; groups of fewer than four distinct pages show no template.
+their own; equal pages count as one page, and so do pages whose articles have nearly the same
+words, so a repeated article is not taken for template text; groups of fewer than four
+distinct pages show no template.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ RUN_WORDS = 8           # a power of two
 GROUP_PAGES = 256
 TEMPLATE_SHARE = 0.5
 MIN_PAGES = 4
+SAME_WORDS = 0.8        # articles that share more of their words are revisions of one
 MOST_BROADCAST = 50_000     # host names sent to every task, a few megabytes at most
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b"
@@ -53,11 +55,16 @@ _HINT = re.compile(
     r"popup|modal|newsletter|subscribe|sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|"
     r"header|masthead|footer|comments?|replies|share|social|related|login|search|pagination|"
     r"complementary|contentinfo)(?:$|[\s_-])", re.I)
+# Classes such as "has-sidebar" tell what an element contains, not what it is.
+_STATE = re.compile(r"(?:^|(?<=\s))(?:has|with|without|no|not|is)[-_]\S*", re.I)
 
 
-def readable_text(html: str) -> str:
-    """The words of a page's main part in order, single-spaced."""
-    inside, everywhere = [], []
+def readable_text(html: str, hints: bool = True) -> tuple[str, bool]:
+    """The words of a page's main part in order, single-spaced, and whether its tags mark it.
+
+    Class names are not believed where they would hide nearly all of an unmarked page.
+    """
+    inside, everywhere, hidden, by_hint = [], [], 0, False
     skipped, depth, main = "", 0, 0
     last, found_main = 0, False
     for tag in _TAG.finditer(html):
@@ -66,9 +73,17 @@ def readable_text(html: str) -> str:
             everywhere.append(piece)
             if main:
                 inside.append(piece)
+        elif by_hint:
+            hidden += tag.start() - last
         last = tag.end()
         name = (tag[3] or "").lower()
         closing = tag[2] == "/"
+        if skipped == "p" and name and name not in _INLINE:
+            skipped = ""                    # a paragraph ends at the next block, closed or not
+            if closing and name == "p":
+                everywhere.append(" ")
+                inside.append(" ")
+                continue
         if skipped:
             if name == skipped:
                 depth += -1 if closing else 1
@@ -84,9 +99,10 @@ def readable_text(html: str) -> str:
         if not name or name in _VOID:
             continue
         if not closing:
-            hint = tag[4] and any(_HINT.search(a or b or c) for a, b, c in _NAMED.findall(tag[4]))
-            if name in _OUTSIDE or (hint and name not in ("html", "body", "p")):
-                skipped, depth = name, 1
+            hint = hints and tag[4] and any(_HINT.search(_STATE.sub("", a or b or c))
+                                            for a, b, c in _NAMED.findall(tag[4]))
+            if name in _OUTSIDE or (hint and name not in ("html", "body")):
+                skipped, depth, by_hint = name, 1, name not in _OUTSIDE
                 continue
         if name in _MAIN:
             main = max(main + (-1 if closing else 1), 0)
@@ -95,12 +111,30 @@ def readable_text(html: str) -> str:
         everywhere.append(html[last:])
         if main:
             inside.append(html[last:])
-    return " ".join(unescape("".join(inside if found_main else everywhere)).split())
-
-
-def shared_runs(words: np.ndarray, pages: np.ndarray, least_pages: int) -> np.ndarray:
+    text = " ".join(unescape("".join(inside if found_main else everywhere)).split())
+    if hints and not found_main and hidden > 10 * len(text):
+        return readable_text(html, False)
+    return text, found_main
+
+
+def _revisions(split: list[list[str]], marked: list[bool]) -> np.ndarray:
+    """Number of each text's group: marked articles with nearly the same words share one."""
+    sets, group, firsts = [set(s) for s in split], np.arange(len(split)), []
+    for i in np.flatnonzero(marked):
+        same = next((j for j in firsts if len(sets[i] & sets[j]) > SAME_WORDS * max(
+            len(sets[i]), len(sets[j]))), None)
+        if same is None:
+            firsts.append(i)
+        else:
+            group[i] = same
+    return np.unique(group, return_inverse=True)[1]
+
+
+def shared_runs(words: np.ndarray, pages: np.ndarray, least_pages: int,
+                counted: np.ndarray | None = None) -> np.ndarray:
     """Mark the words under runs of RUN_WORDS words that ``least_pages`` pages or more share.
 
+    Pages with one number in ``counted`` count as one page.
     Prefix doubling ranks all suffixes by their first 2, 4, 8 ... words; equal ranks are
     neighbours in the suffix array.
     """
@@ -114,8 +148,9 @@ def shared_runs(words: np.ndarray, pages: np.ndarray, least_pages: int) -> np.nd
     if length < RUN_WORDS or n == 0:
         return covered
     whole = np.flatnonzero(pages[:n] == pages[RUN_WORDS - 1:RUN_WORDS - 1 + n])
-    holders = np.unique(rank[whole] * (int(pages.max()) + 1) + pages[whole])
-    spread = np.bincount(holders // (int(pages.max()) + 1), minlength=int(rank.max()) + 1)
+    counted = pages if counted is None else counted
+    holders = np.unique(rank[whole] * (int(counted.max()) + 1) + counted[whole])
+    spread = np.bincount(holders // (int(counted.max()) + 1), minlength=int(rank.max()) + 1)
     starts = whole[spread[rank[whole]] >= least_pages]
     for i in range(RUN_WORDS):
         covered[starts + i] = True
@@ -124,7 +159,8 @@ def shared_runs(words: np.ndarray, pages: np.ndarray, least_pages: int) -> np.nd
 
 def _extract(group: pa.Table) -> pa.Table:
     """Texts of one group of a host's pages, without the runs that most of them share."""
-    texts = [readable_text(h or "") for h in group.column("html").to_pylist()]
+    found = [readable_text(h or "") for h in group.column("html").to_pylist()]
+    texts, marked = [t for t, _ in found], {t for t, is_marked in found if is_marked}
     distinct = sorted(set(texts) - {""})
     if len(distinct) >= MIN_PAGES:
         split = [t.split(" ") for t in distinct]
@@ -133,6 +169,10 @@ def _extract(group: pa.Table) -> pa.Table:
         pages = np.repeat(np.arange(len(split)), sizes)
         least = max(MIN_PAGES, int(np.ceil(TEMPLATE_SHARE * len(split))))
         covered = shared_runs(words, pages, least)
+        if covered.any() and marked:
+            group_of = _revisions(split, [t in marked for t in distinct])
+            least = max(MIN_PAGES, int(np.ceil(TEMPLATE_SHARE * (int(group_of.max()) + 1))))
+            covered = shared_runs(words, pages, least, group_of[pages])
         if covered.any():
             marks = np.split(covered, np.cumsum(sizes)[:-1])
             clean = {t: " ".join(w for w, c in zip(s, m) if not c) if m.any() else t

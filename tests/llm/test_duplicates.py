@@ -207,3 +207,20 @@ def test_page_text(spark):
     assert {found[i] for i in range(6)} == {f"{i} Head It & that story number {i}" for i in range(6)}
     assert found[10] == f"{template} 1 Head It & that story number 1"
     assert (found[11], found[12], found[13]) == ("", "", "a b c")
+
+
+def test_article_text_is_not_lost(spark):
+    """Made-up pages: revisions of one report, a layout class, adverts in paragraphs."""
+    report = [f"word{i}" for i in range(60)]
+    revisions = [" ".join(report[:20 + i] + [f"changed{i}"] + report[21 + i:]) for i in range(4)]
+    others = [" ".join(f"page{j}-{i}" for i in range(60)) for j in range(2)]
+    rows = [(i, "http://r.example/", f"<article><p>{t}</p></article>")
+            for i, t in enumerate(revisions + others)]
+    rows += [(10, "http://s.example/1", "<nav>menu</nav><div class='content has-sidebar'><p>kept text</p></div>"),
+             (11, "http://s.example/2", "<div class='page'><p class='advert'>Buy now</p><p>News<p class=ad>Buy"
+                                        "<p>more news</div>"),
+             (12, "http://s.example/3", f"<div class='header'><p>{others[0]}</p></div>")]
+    found = {r.key: r.text for r in page_text.main_texts(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(6)] == revisions + others
+    assert (found[10], found[11], found[12]) == ("kept text", "News more news", others[0])
