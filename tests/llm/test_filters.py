@@ -88,20 +88,43 @@ def test_quality_counts_equal_plain_counting(spark):
         ODD + [EN, EN + "\n" + EN + "\n\n" + EN, "a b c a b c a", "x\n x\nx\n", "é ü\u00a0ß # <b>",
                "a a a a", "line\r\nline\r\n", (DE + "\n") * 3000])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("en"))
-    references = quality.language_references(quality.shape_counts(docs))
-    found = docs.select("doc_id", "text", quality.quality_of(F.col("text"), references).alias("q"))
+    usual = quality.fit_usual(docs)
+    found = docs.select("doc_id", "text", quality.quality_of(F.col("text"), usual).alias("q"))
     for r in found.collect():
         assert tuple(r.q)[:5] == plain_counts(r.text), r.doc_id
 
 
-def test_symbol_noise_is_unusual(spark):
-    prose = [" ".join(shuffled(EN, 10, i)) for i in range(30)]
-    noise = " ".join(w + "#%$&" for w in prose[0].split())
-    docs = spark.createDataFrame([(t, "en") for t in prose], "text string, lang string")
-    references = quality.language_references(quality.shape_counts(docs))
-    held = spark.createDataFrame([(" ".join(shuffled(EN, 10, 99)),), (noise,)], "text string")
-    usual = [r[0].usual for r in held.select(quality.quality_of(F.col("text"), references)).collect()]
-    assert usual == [True, False]
+def judged_usual(spark, texts, usual):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    return [r.q.usual for r in docs.select("i", quality.quality_of(F.col("text"), usual).alias(
+        "q")).orderBy("i").collect()]
+
+
+def made_up_prose(rng, n_words):
+    """Every other word is a common one, the others come from a large vocabulary."""
+    rare = ["".join(rng.choice(list("aeinorst"), rng.integers(5, 10))) for _ in range(n_words)]
+    return " ".join(str(rng.choice(EN.split())) if i % 2 else w for i, w in enumerate(rare)) + "."
+
+
+def test_noise_word_lists_and_random_letters_are_unusual(spark):
+    rng = np.random.default_rng(6)
+    prose = [made_up_prose(rng, n) for n in (60, 120, 500) for _ in range(40)]
+    usual = quality.fit_usual(spark.createDataFrame([(t, "en") for t in prose], "text string, lang string"))
+    clean = [made_up_prose(rng, n) for n in (60, 120, 500, 2000) for _ in range(5)]
+    symbols = [" ".join(w + "#%$&" for w in t.split()) for t in clean]
+    keywords = [" ".join(w for w in t.split() if w not in EN.split()) for t in clean[5:]]
+    letters = [" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(n))
+               for n in (60, 100, 1000)]
+    assert judged_usual(spark, clean, usual) == [True] * len(clean)
+    assert not any(judged_usual(spark, symbols + keywords + letters, usual))
+    assert judged_usual(spark, ["#%$& " * 20, "", None], usual) == [True] * 3      # too short to judge
+
+
+def test_quality_without_references(spark):
+    docs = spark.createDataFrame([(EN * 5, None), (None, "en")], "text string, lang string")
+    usual = quality.fit_usual(docs)
+    assert usual.languages == []
+    assert judged_usual(spark, [EN * 5, None], usual) == [True, True]
 
 
 def test_jensen_shannon_bounds():
