@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pitlane.plans import audit, backtest, loading, models, results, scoring, training
+from pitlane.plans import audit, backtest, consistency, loading, models, results, scoring, training
 from tests.conftest import data_root
 from tests.oracle import assert_matches
 
@@ -28,7 +28,7 @@ RELATIONAL = [
         "first_distinct_values", "audit_results_feed")
 ] + [(loading, "load_race_tables"), (backtest, "driver_form_rolling"),
      (backtest, "leaderboard_backtest"), (backtest, "team_history_all_races"),
-     (audit, "lap_time_outliers")]
+     (audit, "lap_time_outliers"), (consistency, "cross_table_checks")]
 
 PREPARATION = [
     (training, n) for n in (
