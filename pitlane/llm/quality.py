@@ -7,9 +7,11 @@ compared by Jensen-Shannon distance, and each distance has its own limit.
 
 A short text is further from any reference than a long one.  Limits are therefore taken
 from all texts of the language that have about the same length: the upper quartile of their
-distances and three times the distance between their quartiles.  A text is usual if it keeps
-both limits of one language, so word lists, random letters, tables and symbol noise stand
-out while prose of any known language stays.  Below ``min_words`` there is no verdict.
+distances, three times the distance between their quartiles, and some slack.  Character
+classes get more slack, as one long number or key changes them in a short text.  A text is
+usual if it keeps both limits of one language, so word lists, random letters, tables and
+symbol noise stand out while prose of any known language stays.  Below ``min_words`` there
+is no verdict.
 
 Defined cases: null, empty and blank texts have zero counts and fail the base rules.
 Without any reference, texts that pass the base rules are kept.
@@ -175,11 +177,11 @@ def _distances(block: Block, usual: Usual) -> np.ndarray:
 
 
 def fit_usual(docs: DataFrame, text: str = "text", lang: str = "lang", *, min_texts: int = 20,
-              slack: float = 0.02) -> Usual:
+              slack: tuple[float, float] = (0.07, 0.02)) -> Usual:
     """References and limits of every language, from all texts that have a language.
 
     Lengths with fewer than ``min_texts`` texts take the limits of the nearest length that has
-    enough; a language without any has no limits.
+    enough; a language without any has no limits.  ``slack`` is for (classes, words).
     """
     usual = language_references(shape_counts(docs, text, lang))
 
@@ -205,7 +207,7 @@ def fit_usual(docs: DataFrame, text: str = "text", lang: str = "lang", *, min_te
     known: dict[str, dict[int, list[float]]] = {}
     for r in quartiles.filter(F.col("texts") >= min_texts).collect():
         known.setdefault(r.lang, {})[r.length] = [
-            high + 3 * (high - low) + slack for low, high in (r.classes, r.words)]
+            high + 3 * (high - low) + more for (low, high), more in zip((r.classes, r.words), slack)]
     for name, limits in known.items():
         for length in range(LENGTHS):
             nearest = min(limits, key=lambda x: (abs(x - length), x))
