@@ -208,3 +208,20 @@ def test_knn_outlier_equals_brute_force(spark):
     want = _brute_force(rows[:120], rows[120:], 7)[500]
     assert got.keys() == want.keys()
     assert all(math.isclose(got[lab], want[lab]) for lab in want)
+
+
+def test_knn_across_many_blocks_equals_brute_force(spark, monkeypatch, capsys):
+    monkeypatch.setattr(N, "BLOCK_ROWS", 8)
+    rng = np.random.default_rng(11)
+    # distances over many powers of two, and coarse values with many ties
+    rows = [(i, int(rng.integers(0, 5)), *map(float, rng.integers(0, 4, 4) * 2.0 ** (i % 12)))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "result_id long, label long, a double, b double, "
+                                     "c double, d double")
+    shares = N.vote_shares(df.filter("result_id < 240"), df.filter("result_id >= 240"), FEATS, 7)
+    capsys.readouterr()
+    shares.explain()
+    assert len(capsys.readouterr().out) < 20_000     # the plan does not grow with the search
+    want = _brute_force(rows[:240], rows[240:], 7)
+    got = {(r["result_id"], r["label"]): round(r["share"], 9) for r in shares.collect()}
+    assert got == {(q, lab): round(s, 9) for q in want for lab, s in want[q].items()}
