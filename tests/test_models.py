@@ -225,3 +225,17 @@ def test_knn_across_many_blocks_equals_brute_force(spark, monkeypatch, capsys):
     want = _brute_force(rows[:240], rows[240:], 7)
     got = {(r["result_id"], r["label"]): round(r["share"], 9) for r in shares.collect()}
     assert got == {(q, lab): round(s, 9) for q in want for lab, s in want[q].items()}
+
+
+def test_accuracy_from_shares_equals_accuracy_from_arrays(spark):
+    rng = np.random.default_rng(2)
+    shares = spark.createDataFrame(
+        [(i, int(c), s) for i in range(60)
+         for c, s in zip(rng.choice(9, 3, replace=False), ((0.4, 0.4, 0.2), (0.6, 0.2, 0.2))[i % 2])],
+        "result_id long, label long, share double")
+    truth = spark.createDataFrame([(i, i % 9) for i in range(60)], "result_id long, label long")
+    arrays = truth.join(N.shares_to_probs(shares, 9), "result_id")
+    ks = (1, 2, 3, 5, 8)
+    got = V.top_k_accuracy_of_shares(shares, truth, 9, ks).collect()
+    assert got == V.top_k_accuracy(arrays, ks).collect()
+    assert len({r["accuracy"] for r in got}) > 3
