@@ -21,6 +21,16 @@ def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={int(batch_id)}")
 
 
+def read_batches(spark: SparkSession, table_dir: str, empty_schema) -> DataFrame:
+    """All rows of all batches; a folder that does not exist yet is an empty table."""
+    try:
+        return spark.read.parquet(table_dir)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], empty_schema)
+
+
 def read_merged(spark: SparkSession, table_dir: str, key: str, order_col: str | None = None,
                 schema=None) -> DataFrame:
     """The table with one row per ``key``: greatest ``order_col``, then the latest batch's.

@@ -85,3 +85,16 @@ def test_streams_read_csv_feeds(spark, tmp_path):
         (1, 7, "1"), (2, None, "\\N")]
     [lap] = driver_mean_lap_stream(spark, str(tmp_path), str(tmp_path / "b")).collect()
     assert (lap.driver_id, lap.laps, lap.mean_lap_ms) == (7, 2, 91000.0)
+
+
+def test_lap_stream_keeps_no_rows_in_its_state(spark, tmp_path):
+    from pitlane.streaming.lap_means import keep_lap_means
+    schema = "race_id long, driver_id long, lap long, milliseconds long"
+    inbox, table = str(tmp_path / "inbox"), str(tmp_path / "table")
+    assert read_lap_means(spark, table).count() == 0
+    for rows in ([(1, 7, 1, 90000), (1, 7, 2, None)], [(1, 7, 1, 90000), (1, 7, 3, 94000)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+        query = keep_lap_means(spark.readStream.schema(schema).parquet(inbox), table, str(tmp_path / "done"))
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert [tuple(r) for r in read_lap_means(spark, table).collect()] == [(7, 2, 92000.0, 92.0)]
