@@ -84,6 +84,23 @@ def test_forest_laws(spark, clusters):
     _check_probs(R.forest_probs(model, test, FEATS), test, 4)
 
 
+@pytest.mark.parametrize("group_rows", [100, 500_000])
+def test_forest_of_many_classes(spark, monkeypatch, tmp_path, group_rows):
+    """A tree keeps the classes of each leaf only, and large nodes are split from counts."""
+    monkeypatch.setattr(R, "GROUP_ROWS", group_rows)
+    rows = [(i, i % 400, float(i % 400 // 20), float(i % 20)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "result_id long, label long, a double, b double")
+    model = R.fit_forest_classifier(df, ["a", "b"], 400, trees=12, depth=14, max_bins=64)
+    entries = model.parts.selectExpr("sum(size(leaf))").first()[0]
+    assert entries < 12 * 4000
+    _check_probs(R.forest_probs(model, df, ["a", "b"]), df, 400)
+    model.save(str(tmp_path / "forest"))
+    assert R.Forest.load(str(tmp_path / "forest")).parts.count() == model.parts.count() >= 12
+    means = R.fit_forest_regressor(df, ["a", "b"], "label", trees=12, depth=14, max_bins=64)
+    found = df.join(R.forest_predict(means, df, ["a", "b"]), "result_id")
+    assert found.selectExpr("max(abs(prediction - label))").first()[0] < 20
+
+
 def test_regression_forest_stays_within_targets(spark, clusters):
     train, _ = clusters
     rows = train.withColumn("y", F.col("a") * 2.0 + 1.0)
