@@ -101,6 +101,14 @@ def test_forest_of_many_classes(spark, monkeypatch, tmp_path, group_rows):
     assert found.selectExpr("max(abs(prediction - label))").first()[0] < 20
 
 
+def test_boosted_trees_keep_only_their_own_nodes(spark):
+    rows = [(i, i % 40, float(i % 40)) for i in range(400)]
+    df = spark.createDataFrame(rows, "result_id long, label long, a double")
+    model = B.fit_boosted(df, ["a"], 40, rounds=10, depth=6)
+    assert max(len(tree["node"]) for rnd in model.trees for tree in rnd) < 30
+    _check_probs(B.predict_boosted(model, df), df, 40)
+
+
 def test_regression_forest_stays_within_targets(spark, clusters):
     train, _ = clusters
     rows = train.withColumn("y", F.col("a") * 2.0 + 1.0)
