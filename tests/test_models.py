@@ -109,6 +109,18 @@ def test_boosted_trees_keep_only_their_own_nodes(spark):
     _check_probs(B.predict_boosted(model, df), df, 40)
 
 
+def test_boosting_sums_only_nodes_that_can_split(monkeypatch):
+    """Rows of a rare class weigh little, so most of the table is soon in finished leaves."""
+    rng = np.random.default_rng(3)
+    bins, n = rng.integers(0, 50, (4, 20_000)), np.ones(20_000)
+    own = ((bins[0] == 7) & (bins[1] < 10)).astype(float)
+    summed, bincount = [], np.bincount
+    monkeypatch.setattr(B.np, "bincount", lambda x, *a, **k: summed.append(len(x)) or bincount(x, *a, **k))
+    _, margin = B._boost_class(bins, n, own, np.zeros(20_000), np.full(20_000, 5.5), 5, 6, 0.1, 1.0, 1.0)
+    assert margin[own == 1].min() > margin[own == 0].max()
+    assert sum(summed) < 5 * 20_000 * 8 * 2      # a level for every tree, and as much again below it
+
+
 def test_regression_forest_stays_within_targets(spark, clusters):
     train, _ = clusters
     rows = train.withColumn("y", F.col("a") * 2.0 + 1.0)
