@@ -4,6 +4,7 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,6 +122,13 @@ def test_boosting_sums_only_nodes_that_can_split(monkeypatch):
     assert sum(summed) < 5 * 20_000 * 8 * 2      # a level for every tree, and as much again below it
 
 
+def test_forest_blocks_do_not_follow_the_batches():
+    table = pa.table({"h": range(1000), "c": [0] * 1000, "y": [1.0] * 1000, "f0": np.arange(1000.0)})
+    blocks = list(R._columns(iter(table.to_batches(max_chunksize=10)), [[499.5]]))
+    assert len(blocks) == 1
+    assert blocks[0][1][:, 0].tolist() == [0] * 500 + [1] * 500
+
+
 def test_regression_forest_stays_within_targets(spark, clusters):
     train, _ = clusters
     rows = train.withColumn("y", F.col("a") * 2.0 + 1.0)
