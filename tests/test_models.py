@@ -122,6 +122,17 @@ def test_boosting_sums_only_nodes_that_can_split(monkeypatch):
     assert sum(summed) < 5 * 20_000 * 8 * 2      # a level for every tree, and as much again below it
 
 
+def test_boosting_sums_each_level_at_once(monkeypatch):
+    """However many nodes a level has, each feature is counted once for g and once for h."""
+    rng = np.random.default_rng(4)
+    bins, g = rng.integers(0, 30, (4, 5000)), rng.normal(0, 1, 5000)
+    calls, bincount = [], np.bincount
+    monkeypatch.setattr(B.np, "bincount", lambda *a, **k: calls.append(1) or bincount(*a, **k))
+    tree, values = B._grow_tree(bins, g, np.ones(5000), 5, 1.0, 1.0, 0.1)
+    assert len(tree["node"]) > 40 and len(calls) <= 5 * 4 * 2 + 2
+    assert len(np.unique(values)) <= tree["feat"].count(-1)
+
+
 def test_forest_blocks_do_not_follow_the_batches():
     table = pa.table({"h": range(1000), "c": [0] * 1000, "y": [1.0] * 1000, "f0": np.arange(1000.0)})
     blocks = list(R._columns(iter(table.to_batches(max_chunksize=10)), [[499.5]]))
