@@ -14,6 +14,7 @@ from pitlane.operators import evaluation as V
 from pitlane.operators import forest as R
 from pitlane.operators import knn as N
 from pitlane.operators import training as T
+from pitlane.session import staged
 
 FEATS = ["a", "b", "c", "d"]
 
@@ -133,6 +134,15 @@ def test_boosting_sums_each_level_at_once(monkeypatch):
     assert len(np.unique(values)) <= tree["feat"].count(-1)
 
 
+def test_boosting_keeps_cells_once_for_several_classes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(B, "staged", lambda df, label: passes.append((label, staged(df, label))) or passes[-1][1])
+    rows = [(i, i % 40, float(i % 40)) for i in range(400)]
+    df = spark.createDataFrame(rows, "result_id long, label long, a double")
+    B.fit_boosted(df, ["a"], 40, rounds=2, depth=3)
+    assert [state.count() for label, state in passes if label == "boost-pass"] == [40 // B.PART_CLASSES]
+
+
 def test_forest_blocks_do_not_follow_the_batches():
     table = pa.table({"h": range(1000), "c": [0] * 1000, "y": [1.0] * 1000, "f0": np.arange(1000.0)})
     blocks = list(R._columns(iter(table.to_batches(max_chunksize=10)), [[499.5]]))
