@@ -143,6 +143,17 @@ def test_boosting_keeps_cells_once_for_several_classes(spark, monkeypatch):
     assert [state.count() for label, state in passes if label == "boost-pass"] == [40 // B.PART_CLASSES]
 
 
+def test_boosted_margins_follow_the_trees():
+    """Leaves above the last level are reached too, and a tree takes no more than its splits and leaves."""
+    tree = {"node": [0, 1, 2, 5, 6], "feat": [0, -1, 1, -1, -1], "thr": [1, 0, 0, 0, 0],
+            "value": [0.0, 1.0, 0.0, 2.0, 4.0]}
+    leaf = {"node": [0], "feat": [-1], "thr": [0], "value": [0.5]}
+    arrays = B._tree_arrays(B.BoostedModel([[0.5, 1.5], [0.5]], ["a", "b"], 2, 3, [[tree, leaf]] * 2))
+    bins = np.array([[0, 1], [1, 0], [2, 0], [2, 1]])
+    assert B._margins(arrays, bins, 3).tolist() == [[2.0, 1.0], [2.0, 1.0], [4.0, 1.0], [8.0, 1.0]]
+    assert sum(a.nbytes for a in arrays if isinstance(a, np.ndarray)) <= 4 * (8 * 8 + 7 * 4)
+
+
 def test_forest_blocks_do_not_follow_the_batches():
     table = pa.table({"h": range(1000), "c": [0] * 1000, "y": [1.0] * 1000, "f0": np.arange(1000.0)})
     blocks = list(R._columns(iter(table.to_batches(max_chunksize=10)), [[499.5]]))
